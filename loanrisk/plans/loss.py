@@ -145,3 +145,62 @@ def standardize(spark: SparkSession, tables: str) -> DataFrame:
     """Z-score scaling of the numeric LGD covariates fitted on defaulted loans."""
     d = lgd_covariates(defaulted_loans(loans(spark, tables)))
     return standardization(d).select("covariate", "mean", "std")
+
+
+def lgd_design(defaulted: DataFrame):
+    """Design of the LGD beta regression: intercept, z-scored covariates, first-level-dropped indicators.
+
+    Returns (design DataFrame with ``y``, term columns, scaling rows, indicator terms).
+    """
+    d = lgd_covariates(defaulted)
+    scaling = standardization(d).collect()  # one row per covariate
+    cols = {"_intercept": F.lit(1.0)}
+    for r in scaling:
+        x = F.coalesce(F.col(r["covariate"]), F.lit(r["median"]))
+        cols[r["covariate"]] = (x - F.lit(r["mean"])) / F.lit(r["std"]) if r["mean"] is not None else F.lit(0.0)
+    levels = d.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))
+                                         for c in LGD_CATEGORICAL]))).filter(F.col("v").isNotNull()).distinct().collect()
+    per: dict = {}
+    for r in levels:
+        per.setdefault(r["c"], []).append(r["v"])
+    indicator_terms = []
+    for c in LGD_CATEGORICAL:
+        for level in sorted(per.get(c, []))[1:]:
+            term = f"{c}={level}"
+            indicator_terms.append(term)
+            cols[term] = F.coalesce((F.col(c) == level).cast("double"), F.lit(0.0))
+    design = d.select(*[v.alias(k) for k, v in cols.items()], F.col("lgd").alias("y"))
+    return design, list(cols), scaling, indicator_terms
+
+
+def fit_lgd_model(defaulted: DataFrame) -> DataFrame:
+    """Fitted LGD model table: (term, coefficient, center, scale), with ``_phi`` last."""
+    from ..operators.beta_regression import fit_beta_regression
+    design, terms, scaling, _ = lgd_design(defaulted)
+    fit = fit_beta_regression(design, terms, "y")
+    scale = {r["covariate"]: (r["mean"], r["std"]) for r in scaling}
+    rows = [(t, float(b), *(scale.get(t, (None, None)))) for t, b in zip(terms, fit.beta)]
+    rows.append(("_phi", float(fit.phi), None, None))
+    return defaulted.sparkSession.createDataFrame(rows, "term string, coefficient double, center double, scale double")
+
+
+def lgd_model_fit(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Fit the beta regression of realised LGD on defaulted current loans and save the model table."""
+    from ..sources.model_store import load_model_table, save_model_table
+    table = fit_lgd_model(defaulted_loans(loans(spark, tables)))
+    store = output or new_output_dir(spark, "models")
+    save_model_table(table, store, "lgd_model")
+    return load_model_table(spark, store, "lgd_model")
+
+
+def model_artifact_roundtrip(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
+    """Save the frozen PD and LGD tables to a model store, reload them and score current loans with the copies."""
+    from ..operators.scorecard_model import Scorecard
+    from ..sources.model_store import load_model_table, save_model_table
+    target = store or new_output_dir(spark, "model_store")
+    save_model_table(read_table(spark, tables, "pd_scorecard"), target, "pd_scorecard")
+    save_model_table(read_table(spark, tables, "lgd_model"), target, "lgd_model")
+    card = Scorecard.from_table(load_model_table(spark, target, "pd_scorecard"))
+    model = LgdModel.from_table(load_model_table(spark, target, "lgd_model"))
+    df = card.with_pd(loans(spark, tables))
+    return df.select("id", "pd", model.lgd(df).alias("lgd"))
