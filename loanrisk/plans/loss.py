@@ -204,3 +204,33 @@ def model_artifact_roundtrip(spark: SparkSession, tables: str, store: str | None
     model = LgdModel.from_table(load_model_table(spark, target, "lgd_model"))
     df = card.with_pd(loans(spark, tables))
     return df.select("id", "pd", model.lgd(df).alias("lgd"))
+
+
+def aligned_lgd_design(df: DataFrame, terms, scaling, key: str = "id") -> DataFrame:
+    """Score-time LGD design of ``df`` in the training column order.
+
+    Covariates are median-filled and z-scored with the training statistics;
+    indicator terms ``column=level`` are 1 on that level and 0 otherwise, so a level
+    unseen in training gives all zeros and a training level absent now is a zero column.
+    """
+    d = lgd_covariates(df)
+    stats = {r["covariate"]: r for r in scaling}
+    cols = []
+    for t in terms:
+        if t == "_intercept":
+            cols.append(F.lit(1.0).alias(t))
+        elif t in stats:
+            r = stats[t]
+            x = F.coalesce(F.col(t), F.lit(r["median"]))
+            cols.append(((x - F.lit(r["mean"])) / F.lit(r["std"])).alias(t) if r["mean"] is not None else F.lit(0.0).alias(t))
+        else:
+            column, level = t.split("=", 1)
+            cols.append(F.coalesce((F.col(column) == level).cast("double"), F.lit(0.0)).alias(t))
+    return d.select(key, *cols)
+
+
+def aligned_design_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """The LGD design of every current loan, aligned to the columns fitted on defaulted loans."""
+    cur = loans(spark, tables)
+    _, terms, scaling, _ = lgd_design(defaulted_loans(cur))
+    return aligned_lgd_design(cur, terms, scaling)
