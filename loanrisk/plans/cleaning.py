@@ -12,7 +12,7 @@ from ..functions.labels import WIDE_BAD_EXTRA, bad_flag
 from ..session import new_output_dir
 from ..sources.loans import current_loans
 from ..sources.tables import read_loan_tape, require_columns, table_path
-from .common import loans
+from .common import BAD_SQL, CURRENT_LOANS_SQL, loans
 
 # The 22 application-time (origination) features.
 ORIGINATION_FEATURES = (
@@ -191,3 +191,106 @@ def loan_tape_ingest(spark: SparkSession, tables: str, output: str | None = None
     target = output or new_output_dir(spark, "clean_loans")
     clean.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------------
+
+DEFAULT_FLAG_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, loan_status, {BAD_SQL} AS bad,
+       CASE WHEN loan_status IN ('Charged Off', 'Default', 'Late (31-120 days)',
+                                 'Does not meet the credit policy. Status:Charged Off') THEN 1 ELSE 0 END AS bad_wide,
+       1 - {BAD_SQL} AS good_bad
+FROM cur"""
+
+ORIGINATION_FEATURES_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, loan_amnt, term, int_rate, installment, sub_grade, emp_length, home_ownership, annual_inc,
+       verification_status, purpose, addr_state, dti, delinq_2yrs, fico_range_low, fico_range_high, inq_last_6mths,
+       mths_since_last_delinq, open_acc, pub_rec, revol_bal, revol_util, total_acc
+FROM cur"""
+
+DROP_LEAKAGE_COLUMNS_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT * EXCLUDE (out_prncp, total_pymnt, recoveries, collection_recovery_fee, last_pymnt_d, application_type,
+                  acc_now_delinq, total_rev_hi_lim, loan_status)
+FROM cur"""
+
+REVOL_UTIL_NUMBER_SQL = "TRY_CAST(regexp_replace(trim(revol_util), '%$', '') AS DOUBLE)"
+
+ENGINEER_FEATURES_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id,
+       CASE WHEN annual_inc = 0 THEN NULL ELSE 12 * installment / annual_inc END AS inst_to_inc_ratio,
+       CASE WHEN fico_range_low + 1 = 0 THEN NULL ELSE dti / (fico_range_low + 1) END AS dti_x_fico_risk,
+       {REVOL_UTIL_NUMBER_SQL} / 100 * (inq_last_6mths + 1) AS credit_hunger_index,
+       CASE WHEN total_acc + 1 = 0 THEN NULL ELSE open_acc / (total_acc + 1) END AS acc_util_ratio
+FROM cur"""
+
+COERCE_NUMERIC_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, revol_util AS revol_util_text, {REVOL_UTIL_NUMBER_SQL} AS revol_util FROM cur"""
+
+EMP_LENGTH_SQL = """CASE WHEN emp_length IN ('< 1 year', 'n/a') THEN 0 WHEN emp_length = '10+ years' THEN 10
+  WHEN emp_length = '1 year' THEN 1
+  WHEN regexp_matches(emp_length, '^[2-9] years$') THEN CAST(substr(emp_length, 1, 1) AS INTEGER) END"""
+TERM_SQL = "TRY_CAST(regexp_extract(trim(term), '(\\d+)', 1) AS INTEGER)"
+
+CLEAN_TENURE_AND_TERM_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, {EMP_LENGTH_SQL} AS emp_length_int, {TERM_SQL} AS term_int FROM cur"""
+
+
+def _month_date_sql(col: str) -> str:
+    m = (f"(strpos('JanFebMarAprMayJunJulAugSepOctNovDec', regexp_extract(trim({col}), '^([A-Z][a-z]{{2}})-([0-9]{{2}})$', 1)) + 2) / 3")
+    y = f"2000 + TRY_CAST(regexp_extract(trim({col}), '^([A-Z][a-z]{{2}})-([0-9]{{2}})$', 2) AS INTEGER)"
+    ok = (f"regexp_matches(trim({col}), '^([A-Z][a-z]{{2}})-([0-9]{{2}})$') AND "
+          f"strpos('JanFebMarAprMayJunJulAugSepOctNovDec', regexp_extract(trim({col}), '^([A-Z][a-z]{{2}})-', 1)) % 3 = 1")
+    d = f"make_date(CAST({y} AS BIGINT), CAST({m} AS BIGINT), 1)"
+    return f"CASE WHEN {ok} THEN (CASE WHEN {d} > DATE '2026-01-01' THEN {d} - INTERVAL 100 YEAR ELSE {d} END)::DATE END"
+
+
+CLEAN_MONTH_DATES_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, {_month_date_sql('issue_d')} AS issue_date, {_month_date_sql('earliest_cr_line')} AS earliest_cr_line_date
+FROM cur"""
+
+MONTHS_SINCE_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+d AS (SELECT id, {_month_date_sql('issue_d')} AS di, {_month_date_sql('earliest_cr_line')} AS dc FROM cur),
+a AS (SELECT id, CAST(12 * (2017 - year(di)) + (12 - month(di)) AS INTEGER) AS mi,
+             CAST(12 * (2017 - year(dc)) + (12 - month(dc)) AS INTEGER) AS mc FROM d)
+SELECT id, mi AS mths_since_issue_d,
+       CASE WHEN mc < 0 THEN (SELECT max(mc) FROM a) ELSE mc END AS mths_since_earliest_cr_line
+FROM a"""
+
+IMPUTE_MISSING_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, coalesce(total_rev_hi_lim, funded_amnt) AS total_rev_hi_lim,
+       coalesce(annual_inc, (SELECT avg(annual_inc) FROM cur)) AS annual_inc,
+       coalesce(acc_now_delinq, 0) AS acc_now_delinq, coalesce(total_acc, 0) AS total_acc,
+       coalesce(pub_rec, 0) AS pub_rec, coalesce(open_acc, 0) AS open_acc,
+       coalesce(inq_last_6mths, 0) AS inq_last_6mths, coalesce(delinq_2yrs, 0) AS delinq_2yrs
+FROM cur"""
+
+
+def _group_sql(col: str, groups) -> str:
+    whens = " ".join(f"WHEN {col} IN ({', '.join(repr(m) for m in g)}) THEN '{'|'.join(g)}'" for g in groups)
+    return f"CASE {whens} END"
+
+
+GROUP_CATEGORIES_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, {_group_sql('home_ownership', HOME_GROUPS)} AS home_group, {_group_sql('addr_state', STATE_GROUPS)} AS state_group,
+       {_group_sql('purpose', PURPOSE_GROUPS)} AS purpose_group
+FROM cur"""
+
+LOAN_TAPE_INGEST_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, member_id, snapshot_at, loan_status, loan_amnt, {TERM_SQL} AS term_months,
+       {REVOL_UTIL_NUMBER_SQL} AS revol_util_pct,
+       CASE WHEN emp_length IN ('< 1 year', 'n/a') THEN 0 WHEN emp_length = '10+ years' THEN 10
+            WHEN regexp_matches(emp_length, '^[0-9]+ years?$') THEN CAST(regexp_extract(emp_length, '^([0-9]+)', 1) AS INTEGER) END
+         AS emp_length_years,
+       {_month_date_sql('issue_d')} AS issue_month, {_month_date_sql('earliest_cr_line')} AS earliest_cr_month
+FROM cur"""

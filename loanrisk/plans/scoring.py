@@ -11,7 +11,8 @@ from ..functions.labels import bad_flag
 from ..operators.scorecard_model import Scorecard
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from .common import loans, scorecard, scores
+from .common import (BAD_SQL, BAND_SQL, LATEST_SCORES_SQL, SCORE_FACTOR_SQL, SCORE_OFFSET_SQL,
+                     SCORECARD_CTES_SQL, loans, scorecard, scores)
 
 MAX_REASONS = 6
 
@@ -216,3 +217,96 @@ def application_decisioning(spark: SparkSession, tables: str) -> DataFrame:
     """Decide every new application (exact resubmissions count once)."""
     apps = read_table(spark, tables, "applications").dropDuplicates(["application_id"])
     return decide_applications(apps, scorecard(spark, tables), read_table(spark, tables, "grade_lgd"))
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------------
+SCORE_FROM_PD_SQL_EXPR = ("CASE WHEN pd IS NULL THEN NULL ELSE CAST(greatest(300, least(850, round_even(560 + (20 / ln(2)) * "
+                          "ln(greatest((1 - pd) / greatest(pd, 1e-9), 0.001)), 0))) AS INTEGER) END")
+SCORE_FROM_LOG_ODDS_SQL = f"CAST(greatest(300, least(850, round_even({SCORE_OFFSET_SQL} + {SCORE_FACTOR_SQL} * z, 0))) AS INTEGER)"
+BATCH_DECISION_SQL = "CASE WHEN {s} >= 614 THEN 'Approve' WHEN {s} >= 604 THEN 'Refer' ELSE 'Decline' END"
+
+PREDICT_PD_SQL = f"""
+WITH {SCORECARD_CTES_SQL}
+SELECT id, z AS log_odds, 1 / (1 + exp(-z)) AS p_good, 1 - 1 / (1 + exp(-z)) AS pd FROM pdz"""
+
+CREDIT_SCORE_SQL = f"""
+WITH {SCORECARD_CTES_SQL}
+SELECT id, {SCORE_OFFSET_SQL} + {SCORE_FACTOR_SQL} * z AS raw_score, {SCORE_FROM_LOG_ODDS_SQL} AS score,
+       ({SCORE_OFFSET_SQL} + {SCORE_FACTOR_SQL} * z) NOT BETWEEN 300 AND 850 AS clipped
+FROM pdz"""
+
+SCORECARD_SCORING_RUN_SQL = f"""
+WITH {SCORECARD_CTES_SQL},
+s AS (SELECT id, 1 / (1 + exp(z)) AS pd, {SCORE_FROM_LOG_ODDS_SQL} AS score FROM pdz)
+SELECT id, pd, score, {BAND_SQL.format(s='score')} AS risk_band, {BATCH_DECISION_SQL.format(s='score')} AS decision FROM s"""
+
+BAND_DEFAULT_RATES_SQL = f"""
+WITH {SCORECARD_CTES_SQL},
+s AS (SELECT p.id, {SCORE_FROM_LOG_ODDS_SQL} AS score, {BAD_SQL} AS bad FROM pdz p JOIN cur USING (id)),
+b AS (SELECT {BAND_SQL.format(s='score')} AS band, bad FROM s),
+bands AS (SELECT * FROM (VALUES ('Poor', 1), ('Unfavourable', 2), ('Below Average', 3), ('Average', 4),
+                                ('Favourable', 5), ('Good', 6), ('Excellent', 7)) t(band, band_order))
+SELECT bands.band, bands.band_order, CAST(count(b.band) AS BIGINT) AS n, CAST(coalesce(sum(b.bad), 0) AS BIGINT) AS n_bad,
+       CASE WHEN count(b.band) > 0 THEN sum(b.bad) / count(b.band) END AS bad_rate
+FROM bands LEFT JOIN b ON b.band = bands.band GROUP BY bands.band, bands.band_order"""
+
+BAND_AND_DECISION_MIX_SQL = f"""
+WITH {SCORECARD_CTES_SQL},
+s AS (SELECT {SCORE_FROM_LOG_ODDS_SQL} AS score FROM pdz),
+b AS (SELECT {BAND_SQL.format(s='score')} AS band, {BATCH_DECISION_SQL.format(s='score')} AS decision FROM s),
+bands AS (SELECT * FROM (VALUES ('Poor'), ('Unfavourable'), ('Below Average'), ('Average'), ('Favourable'),
+                                ('Good'), ('Excellent')) t(band)),
+rows AS (SELECT 'band' AS kind, bands.band AS label, CAST(count(b.band) AS BIGINT) AS n
+         FROM bands LEFT JOIN b ON b.band = bands.band GROUP BY bands.band
+         UNION ALL SELECT 'decision', decision, CAST(count(*) AS BIGINT) FROM b GROUP BY decision)
+SELECT kind, label, n, round_even(100.0 * n / (SELECT count(*) FROM b), 1) AS pct FROM rows"""
+
+SCORE_PD_CORRELATION_SQL = f"""
+WITH {SCORECARD_CTES_SQL},
+s AS (SELECT {SCORE_FROM_LOG_ODDS_SQL}::DOUBLE AS score, 1 / (1 + exp(z)) AS pd FROM pdz)
+SELECT CAST(count(*) AS BIGINT) AS n, corr(score, pd) AS correlation, corr(score, pd) < 0 AS is_negative FROM s"""
+
+TOP_CONTRIBUTIONS_SQL = f"""
+WITH {SCORECARD_CTES_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY abs(contribution) DESC, ord) AS rk FROM contrib)
+SELECT id, CAST(rk AS INTEGER) AS rank, feature, woe, contribution,
+       CASE WHEN contribution > 0 THEN 'favourable' ELSE 'adverse' END AS direction
+FROM r WHERE rk <= 6"""
+
+ADVERSE_ACTION_REASONS_SQL = f"""
+WITH {SCORECARD_CTES_SQL},
+d AS (SELECT id, {BATCH_DECISION_SQL.format(s=SCORE_FROM_LOG_ODDS_SQL)} AS decision FROM pdz),
+r AS (SELECT c.id, d.decision, c.feature, c.contribution,
+             row_number() OVER (PARTITION BY c.id ORDER BY c.contribution, c.ord) AS rk
+      FROM contrib c JOIN d USING (id) WHERE d.decision <> 'Approve' AND c.contribution < 0)
+SELECT id, CAST(rk AS INTEGER) AS rank, decision, feature, contribution FROM r WHERE rk <= 6"""
+
+SCORECARD_POINTS_SQL = f"""
+WITH c AS (SELECT feature, max(coefficient) AS coefficient FROM pd_scorecard GROUP BY feature),
+p AS (SELECT feature, coefficient,
+             CASE WHEN feature = '_intercept' THEN {SCORE_OFFSET_SQL} + {SCORE_FACTOR_SQL} * coefficient
+                  ELSE coefficient * {SCORE_FACTOR_SQL} END AS raw_points FROM c)
+SELECT feature, coefficient, raw_points,
+       CASE WHEN feature <> '_intercept' THEN CAST(row_number() OVER (PARTITION BY feature = '_intercept'
+            ORDER BY abs(raw_points) DESC, feature) AS INTEGER) END AS rank_abs
+FROM p"""
+
+SCORE_FROM_PD_SQL = f"""
+WITH s AS ({LATEST_SCORES_SQL})
+SELECT id, model, pd, {SCORE_FROM_PD_SQL_EXPR} AS score FROM s"""
+
+VALIDATION_SCORE_SQL = f"""
+WITH s AS ({LATEST_SCORES_SQL})
+SELECT id, model, CASE WHEN pd > 0 AND pd < 1 THEN CAST(round_even(600 + (20 / ln(2)) * ln((1 - pd) / pd), 0) AS INTEGER) END AS score
+FROM s"""
+
+RISK_BAND_SQL = f"""
+WITH s AS (SELECT id, model, {SCORE_FROM_PD_SQL_EXPR} AS score FROM ({LATEST_SCORES_SQL}))
+SELECT id, model, score, CASE WHEN score IS NULL THEN NULL ELSE {BAND_SQL.format(s='score')} END AS risk_band FROM s"""
+
+APPROVAL_DECISION_SQL = f"""
+WITH s AS (SELECT id, model, {SCORE_FROM_PD_SQL_EXPR} AS score FROM ({LATEST_SCORES_SQL}))
+SELECT id, model, score,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 614 THEN 'Approve' WHEN score >= 604 THEN 'Refer' ELSE 'Decline' END AS decision_batch,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= 565 THEN 'Approve' WHEN score >= 540 THEN 'Refer' ELSE 'Decline' END AS decision_application
+FROM s"""
