@@ -12,7 +12,7 @@ from ..operators.lgd_model import LgdModel, scenario_shift
 from ..operators.profile import exact_quantiles
 from ..session import new_output_dir
 from ..sources.tables import read_table
-from .common import loans, scorecard, scores
+from .common import CURRENT_LOANS_SQL, LGD_SQL, SCORECARD_CTES_SQL, loans, scorecard, scores
 from .scoring import grade_lgd_map
 
 LGD_BOUNDS = (1e-4, 1 - 1e-4)
@@ -234,3 +234,65 @@ def aligned_design_matrix(spark: SparkSession, tables: str) -> DataFrame:
     cur = loans(spark, tables)
     _, terms, scaling, _ = lgd_design(defaulted_loans(cur))
     return aligned_lgd_design(cur, terms, scaling)
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------------
+_WIDE_BAD_SQL = ("loan_status IN ('Charged Off', 'Default', 'Late (31-120 days)', "
+                 "'Does not meet the credit policy. Status:Charged Off')")
+
+REALIZED_LGD_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+d AS (SELECT id, loan_status, funded_amnt AS ead,
+             greatest(0, least(1, (coalesce(recoveries, 0) - coalesce(collection_recovery_fee, 0)) / funded_amnt)) AS recovery_rate
+      FROM cur WHERE {_WIDE_BAD_SQL} AND coalesce(funded_amnt, 0) > 0)
+SELECT id, loan_status, ead, recovery_rate, greatest(1e-4, least(1 - 1e-4, 1 - recovery_rate)) AS lgd FROM d"""
+
+STANDARDIZE_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+d AS (SELECT int_rate, dti, annual_inc, loan_amnt, TRY_CAST(regexp_replace(trim(revol_util), '%$', '') AS DOUBLE) AS revol_util,
+             open_acc::DOUBLE AS open_acc, pub_rec::DOUBLE AS pub_rec, fico_range_low::DOUBLE AS fico_range_low
+      FROM cur WHERE {_WIDE_BAD_SQL} AND funded_amnt > 0),
+l AS (UNPIVOT d ON int_rate, dti, annual_inc, loan_amnt, revol_util, open_acc, pub_rec, fico_range_low
+      INTO NAME covariate VALUE x),
+names AS (SELECT * FROM (VALUES ('int_rate'), ('dti'), ('annual_inc'), ('loan_amnt'), ('revol_util'), ('open_acc'),
+                                ('pub_rec'), ('fico_range_low')) t(covariate)),
+med AS (SELECT covariate, quantile_cont(x, 0.5) AS median FROM l GROUP BY covariate),
+n AS (SELECT count(*) AS rows FROM d),
+filled AS (SELECT m.covariate, coalesce(v.x, m.median) AS x FROM med m,
+           LATERAL (SELECT CASE m.covariate WHEN 'int_rate' THEN int_rate WHEN 'dti' THEN dti WHEN 'annual_inc' THEN annual_inc
+                     WHEN 'loan_amnt' THEN loan_amnt WHEN 'revol_util' THEN revol_util WHEN 'open_acc' THEN open_acc
+                     WHEN 'pub_rec' THEN pub_rec ELSE fico_range_low END AS x FROM d) v)
+SELECT covariate, avg(x) AS mean, greatest(coalesce(stddev_samp(x), 0), 1e-8) AS std FROM filled GROUP BY covariate"""
+
+LGD_SCENARIOS_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT id, 'baseline' AS scenario, {LGD_SQL.format(src='cur', shift='0')} AS lgd FROM cur
+UNION ALL
+SELECT id, 'severe_recession', {LGD_SQL.format(src='cur', shift='0.55')} FROM cur"""
+
+LGD_BY_GRADE_SQL = """
+SELECT p.Loan_ID, g.grade, coalesce(l.lgd, 0.45) AS lgd
+FROM portfolio_upload p,
+     LATERAL (SELECT CASE WHEN p.Sub_Grade IS NULL OR p.Sub_Grade = '' THEN 'C' ELSE substr(p.Sub_Grade, 1, 1) END AS grade) g
+     LEFT JOIN grade_lgd l ON l.grade = g.grade"""
+
+ATTACH_EXPOSURE_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT cur.id, cur.loan_amnt, e.ead FROM cur JOIN exposures e USING (id)"""
+
+_LOSSES_SQL = f"""WITH {SCORECARD_CTES_SQL},
+x AS (SELECT c.id, c.int_rate, c.dti, c.term, e.ead, 1 / (1 + exp(p.z)) AS pd
+      FROM cur c JOIN exposures e USING (id) JOIN pdz p USING (id) WHERE e.ead IS NOT NULL),
+y AS (SELECT id, ead, pd, {LGD_SQL.format(src='x', shift='0')} AS lgd_baseline,
+             {LGD_SQL.format(src='x', shift='0.55')} AS lgd_stressed FROM x),
+per AS (SELECT id, ead, pd, lgd_baseline, lgd_stressed, pd * lgd_baseline * ead AS el_baseline,
+               pd * lgd_stressed * ead AS el_stressed FROM y)"""
+
+EXPECTED_LOSS_RUN_SQL = f"""{_LOSSES_SQL}
+SELECT * FROM per"""
+
+EXPECTED_LOSS_SUMMARY_SQL = f"""{_LOSSES_SQL}
+SELECT CAST(count(*) AS BIGINT) AS n_loans, sum(el_baseline) AS total_el_baseline, sum(el_stressed) AS total_el_stressed,
+       CASE WHEN sum(el_baseline) <> 0 THEN sum(el_stressed) / sum(el_baseline) - 1 END AS uplift,
+       avg(lgd_baseline) AS mean_lgd_baseline, avg(lgd_stressed) AS mean_lgd_stressed
+FROM per"""

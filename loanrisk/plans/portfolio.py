@@ -98,3 +98,25 @@ def portfolio_dashboard(spark: SparkSession, tables: str, shock: float = LGD_SHO
         "total_el", "total_rwa",
         (capital_ratio * F.col("total_ead") / F.greatest(F.col("total_rwa"), F.lit(1.0))).alias("capital_ratio"),
         "total_el_stressed", "total_rwa_stressed")
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------------
+_RESOLVED_SQL = """WITH r AS (
+  SELECT Loan_ID, Sub_Grade,
+         greatest(1e-6, least(1 - 1e-6, coalesce(TRY_CAST(CASE WHEN regexp_matches(trim(Prob_Default), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN trim(Prob_Default) END AS DOUBLE), 0.12))) AS pd,
+         greatest(0, least(1, coalesce(LGD, 0.45))) AS lgd,
+         greatest(0, coalesce(Funded_Amnt, 10000)) AS ead
+  FROM portfolio_upload)"""
+
+EL_BY_GRADE_SQL = f"""{_RESOLVED_SQL}
+SELECT Sub_Grade AS sub_grade, CAST(count(*) AS BIGINT) AS n_loans, sum(pd * lgd * ead) AS total_el
+FROM r WHERE Sub_Grade IS NOT NULL GROUP BY Sub_Grade"""
+
+PD_HISTOGRAM_SQL = f"""{_RESOLVED_SQL},
+m AS (SELECT CASE WHEN min(pd) = max(pd) THEN min(pd) - 0.5 ELSE min(pd) END AS lo,
+             CASE WHEN min(pd) = max(pd) THEN max(pd) + 0.5 ELSE max(pd) END AS hi FROM r),
+e AS (SELECT i, CASE WHEN i = 40 THEN hi ELSE i * ((hi - lo) / 40) + lo END AS edge FROM m, range(41) t(i)),
+b AS (SELECT i + 1 AS bin_no, edge AS lower, (SELECT edge FROM e e2 WHERE e2.i = e.i + 1) AS upper FROM e WHERE i < 40),
+x AS (SELECT r.pd, 1 + (SELECT count(*) FROM e WHERE e.i BETWEEN 1 AND 39 AND e.edge <= r.pd) AS bin_no FROM r)
+SELECT CAST(b.bin_no AS INTEGER) AS bin_no, b.lower, b.upper, CAST(count(x.pd) AS BIGINT) AS n
+FROM b LEFT JOIN x USING (bin_no) GROUP BY b.bin_no, b.lower, b.upper"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import bad_flag
 from ..operators import profile as P
 from ..sources.tables import read_table
-from .common import labelled_loans, loans, scorecard, scores
+from .common import BAD_SQL, CURRENT_LOANS_SQL, LATEST_SCORES_SQL, labelled_loans, loans, scorecard, scores
 
 # Main categorical columns of the loan tape.
 CATEGORICAL_COLUMNS = ("grade", "sub_grade", "term", "emp_length", "home_ownership", "verification_status",
@@ -127,3 +127,67 @@ def label_encode(spark: SparkSession, tables: str, columns=ENCODED_COLUMNS) -> D
     """Integer codes 0..k-1 of each categorical text column in code-point order."""
     df = loans(spark, tables)
     return P.label_codes(df, [c for c in columns if c in df.columns])
+
+
+# --- Reference SQL (DuckDB) ---------------------------------------------------------------------
+
+CLASS_BALANCE_SQL = f"""
+WITH s AS ({LATEST_SCORES_SQL})
+SELECT model, split, CAST(count(*) AS BIGINT) AS n, CAST(sum(is_bad) AS BIGINT) AS n_bad, sum(is_bad) / count(*) AS bad_rate,
+       CASE WHEN sum(is_bad) > 0 THEN round_even((count(*) - sum(is_bad)) / sum(is_bad), 4) END AS scale_pos_weight
+FROM s GROUP BY model, split"""
+
+VALUE_FREQUENCIES_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+l AS (UNPIVOT (SELECT grade, sub_grade, term, emp_length, home_ownership, verification_status, purpose, addr_state,
+                      loan_status FROM cur)
+      ON COLUMNS(*) INTO NAME column_name VALUE value),
+c AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY column_name, value)
+SELECT column_name, value, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY column_name) AS share FROM c"""
+
+LABEL_ENCODE_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+l AS (UNPIVOT (SELECT term, grade, sub_grade, emp_length, home_ownership, verification_status, purpose, addr_state,
+                      initial_list_status, pymnt_plan, application_type FROM cur)
+      ON COLUMNS(*) INTO NAME feature VALUE label),
+d AS (SELECT DISTINCT feature, label FROM l)
+SELECT feature, label, CAST(row_number() OVER (PARTITION BY feature ORDER BY label) - 1 AS INTEGER) AS code FROM d"""
+
+DROP_CONSTANT_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+c AS (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM cur) ON COLUMNS(*) INTO NAME column_name VALUE n_distinct)
+SELECT column_name, CAST(n_distinct AS BIGINT) AS n_distinct, n_distinct <= 1 AS dropped FROM c"""
+
+DROP_MOSTLY_MISSING_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+c AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM cur) ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
+SELECT column_name, n_missing / (SELECT count(*) FROM cur) AS missing_share,
+       n_missing / (SELECT count(*) FROM cur) > 0.6 AS dropped FROM c"""
+
+COLUMN_PROFILE_SQL = """
+WITH c AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM loan_book) ON COLUMNS(*) INTO NAME column_name VALUE n_missing),
+t AS (SELECT column_name, lower(CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                          WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE data_type END) AS spark_type
+      FROM (DESCRIBE loan_book) d(column_name, data_type, a, b, c2, d2))
+SELECT c.column_name, t.spark_type, (SELECT CAST(count(*) AS BIGINT) FROM loan_book) AS n_rows, CAST(n_missing AS BIGINT) AS n_missing
+FROM c JOIN t USING (column_name)"""
+
+_STRING_COLUMNS = ("term", "grade", "sub_grade", "emp_title", "emp_length", "home_ownership", "verification_status",
+                   "issue_d", "loan_status", "pymnt_plan", "purpose", "addr_state", "earliest_cr_line", "revol_util",
+                   "initial_list_status", "last_pymnt_d", "application_type", "borrower_note")
+
+DROP_HIGH_CARDINALITY_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL}),
+c AS (UNPIVOT (SELECT count(DISTINCT COLUMNS(lambda c: c IN ({", ".join(repr(x) for x in _STRING_COLUMNS)}))) FROM cur)
+      ON COLUMNS(*) INTO NAME column_name VALUE n_distinct)
+SELECT column_name, CAST(n_distinct AS BIGINT) AS n_distinct, n_distinct > 200 AS dropped FROM c"""
+
+INPUT_CHECKS_SQL = f"""
+WITH cur AS ({CURRENT_LOANS_SQL})
+SELECT 'enough_bads' AS "check", CAST(sum({BAD_SQL}) AS BIGINT) AS observed, sum({BAD_SQL}) >= 5 AS passed FROM cur
+UNION ALL
+SELECT 'features_present', CAST(count(DISTINCT feature) AS BIGINT), count(DISTINCT feature) = 0 FROM pd_scorecard
+WHERE feature <> '_intercept' AND feature NOT IN (SELECT column_name FROM (DESCRIBE loan_book))
+UNION ALL
+SELECT 'scores_matched', CAST(count(DISTINCT id) AS BIGINT), count(DISTINCT id) = 0 FROM model_scores
+WHERE id NOT IN (SELECT id FROM loan_book)"""

@@ -32,3 +32,8 @@ def reuse_split(spark: SparkSession, tables: str, model: str = "logistic") -> Da
     keys = (read_table(spark, tables, "model_scores").filter(F.col("model") == model)
             .select("id", "split").distinct())
     return keys.join(read_table(spark, tables, "loan_book").select("id"), "id", "left_semi")
+
+
+# Reference SQL (DuckDB): the main model's keys that have a loan on the tape.
+REUSE_SPLIT_SQL = """
+SELECT DISTINCT id, split FROM model_scores WHERE model = 'logistic' AND id IN (SELECT id FROM loan_book)"""
