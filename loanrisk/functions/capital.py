@@ -44,3 +44,19 @@ def with_capital(df: DataFrame, pd_col: str = "pd", lgd_col: str = "lgd", ead_co
     if ead_col is not None:
         out = out.withColumn(rwa_col, RWA_MULTIPLIER * F.col(k_col) * F.col(ead_col))
     return out.drop("_ppf_pd", "_cap_arg", "_cap_cdf")
+
+
+def capital_scalar(pd: float, lgd: float = 1.0, maturity: float = 2.5) -> tuple[float, float, float]:
+    """(R, maturity factor, K) of one constant PD, for inputs that are the same for every loan.
+
+    A column that is a literal would let Catalyst inline the staged projections of
+    :func:`with_capital` into one another; a constant is evaluated once instead.
+    """
+    from statistics import NormalDist
+    n = NormalDist()
+    w = (1.0 - math.exp(-50.0 * pd)) / (1.0 - math.exp(-50.0))
+    r = 0.12 * w + 0.24 * (1.0 - w)
+    b = (0.11852 - 0.05478 * math.log(pd)) ** 2
+    mf = (1.0 + (maturity - 2.5) * b) / (1.0 - 1.5 * b)
+    k = max(0.0, lgd * (n.cdf((n.inv_cdf(pd) + math.sqrt(r) * n.inv_cdf(CONFIDENCE)) / math.sqrt(1.0 - r)) - pd) * mf)
+    return r, mf, k

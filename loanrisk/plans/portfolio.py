@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.capital import with_capital
+from ..functions.capital import capital_scalar, with_capital
 from ..operators.metrics import histogram
-from ..sources.portfolio import resolved_portfolio
+from ..sources.portfolio import DEFAULT_PD, PD_ALIASES, find_column, resolved_portfolio
 from ..sources.tables import read_table
 
 LGD_SHOCK = 0.02
@@ -26,7 +26,7 @@ def portfolio_with_capital(upload: DataFrame, lgd_shock: float | None = None) ->
     normal-distribution expressions are evaluated once.
     """
     res = resolved_portfolio(upload).withColumn("_one", F.lit(1.0))
-    cap = with_capital(res, "pd", "_one", "ead", k_col="_k1", rwa_col="_rwa1")
+    cap = _unit_capital(res, upload)
     out = cap.withColumns({"k": F.col("lgd") * F.col("_k1"), "rwa": F.col("lgd") * F.col("_rwa1"),
                            "el": F.col("pd") * F.col("lgd") * F.col("ead")})
     if lgd_shock is not None:
@@ -36,6 +36,14 @@ def portfolio_with_capital(upload: DataFrame, lgd_shock: float | None = None) ->
     return out.drop("_one", "_k1", "_rwa1", "_r", "_maturity_factor")
 
 
+def _unit_capital(res: DataFrame, upload: DataFrame) -> DataFrame:
+    """Add ``_k1`` and ``_rwa1``: capital and RWA at unit LGD (PD from the file, or the default for all)."""
+    if find_column(upload, *PD_ALIASES) is None:
+        _, _, k1 = capital_scalar(DEFAULT_PD)
+        return res.withColumns({"_k1": F.lit(k1), "_rwa1": 12.5 * F.lit(k1) * F.col("ead")})
+    return with_capital(res, "pd", "_one", "ead", k_col="_k1", rwa_col="_rwa1")
+
+
 def prepare_portfolio(spark: SparkSession, tables: str) -> DataFrame:
     """Resolved PD, LGD and EAD of each uploaded loan with K, RWA and EL."""
     out = portfolio_with_capital(_upload(spark, tables))
@@ -78,10 +86,11 @@ def portfolio_detail(spark: SparkSession, tables: str, n: int = 50) -> DataFrame
 
 def capital_with_lgd_floor(spark: SparkSession, tables: str, floor: float = RETAIL_LGD_FLOOR) -> DataFrame:
     """Capital and RWA with LGD floored at 45% for unsecured retail."""
-    res = resolved_portfolio(_upload(spark, tables)).withColumn(
-        "lgd_floored", F.greatest(F.col("lgd"), F.lit(floor)))
-    cap = with_capital(res, "pd", "lgd_floored", "ead")
-    return cap.select(F.col("key").alias("Loan_ID"), "lgd_floored", "k", "rwa")
+    upload = _upload(spark, tables)
+    res = resolved_portfolio(upload).withColumns({"lgd_floored": F.greatest(F.col("lgd"), F.lit(floor)),
+                                                  "_one": F.lit(1.0)})
+    cap = _unit_capital(res, upload).withColumn("k", F.col("lgd_floored") * F.col("_k1"))
+    return cap.select(F.col("key").alias("Loan_ID"), "lgd_floored", "k", (12.5 * F.col("k") * F.col("ead")).alias("rwa"))
 
 
 def portfolio_dashboard(spark: SparkSession, tables: str, shock: float = LGD_SHOCK,
