@@ -132,7 +132,7 @@ def _pass(data: DataFrame, cols, label: str, beta: np.ndarray, phi: float):
 def fit_beta_regression(design: DataFrame, cols, label: str = "y", max_iter: int = 200,
                         tol: float = 1e-9) -> BetaFit:
     """Fit on ``design`` (an intercept column must be among ``cols``); rows are checkpointed once."""
-    data = materialize(design.select(*cols, label))
+    data = materialize(design.select(*cols, label), keep_in_memory=True)
     stats = data.agg(F.avg(label).alias("m")).first()
     mean = min(max(float(stats["m"]), 0.01), 0.99)
     beta = np.zeros(len(cols))

@@ -55,7 +55,7 @@ def fit_many(compressed: DataFrame, features, fits: dict, fit_col: str = "_fit",
     ``compressed`` holds ``fit_col`` (which fit a row belongs to), the feature
     columns, ``_pos`` and ``_neg``; ``fits`` maps fit id -> C.
     """
-    data = materialize(compressed)
+    data = materialize(compressed, keep_in_memory=True)
     p = len(features) + 1
     ids = list(fits)
     beta = {i: np.zeros(p) for i in ids}

@@ -37,7 +37,7 @@ def _cumulative_table(df: DataFrame, features, label: str) -> DataFrame:
                                               F.count_if(F.col(label) == 1).alias("b"))
     cum = cumulative_sums(counts, ["feature"], "x", ["g", "b"], index_col="idx")
     nxt = cum.select("feature", (F.col("idx") - 1).alias("idx"), F.col("x").alias("x_next"))
-    return materialize(cum.join(nxt, ["feature", "idx"], "left"))
+    return materialize(cum.join(nxt, ["feature", "idx"], "left"), keep_in_memory=True)
 
 
 def tree_cuts(df: DataFrame, features, label: str = "bad", max_leaves: int = MAX_LEAVES,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "loanrisk.output.dir"
@@ -72,15 +73,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return target
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, keep_in_memory: bool = False) -> DataFrame:
     """Write ``df`` as a reliable checkpoint in the shared folder and cut its lineage.
 
-    Used for small intermediate tables that later steps read several times, so the
-    (large) input they were aggregated from is scanned once and a lost executor
-    does not replay the whole lineage.
+    Used for intermediate tables that later steps read several times, so the
+    (large) input they were derived from is computed once and a lost executor
+    does not replay the whole lineage.  Iterative fits also keep the checkpointed
+    rows in memory (``keep_in_memory``); a lost cached block is re-read from the
+    checkpoint, not recomputed.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    return out.persist(StorageLevel.MEMORY_AND_DISK) if keep_in_memory else out
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:

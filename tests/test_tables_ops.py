@@ -186,3 +186,18 @@ def test_jobs_run_on_odd_rows(spark, job):
     # The odd copy of the tables carries nulls, repeated rows and repeated keys.
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert job(spark, odd).count() >= 0
+
+
+@pytest.mark.parametrize("buckets,descending", [(1, False), (37, False), (37, True), (None, False)])
+def test_cumulative_sums_exact_for_any_bucketing(spark, buckets, descending):
+    from loanrisk.operators.cumulative import cumulative_sums
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, 2000), "x": rng.integers(0, 500, 2000).astype(float)})
+    pdf = pdf.groupby(["g", "x"]).size().rename("w").reset_index()
+    got = cumulative_sums(spark.createDataFrame(pdf), ["g"], "x", ["w"], descending=descending, buckets=buckets,
+                          index_col="idx").toPandas()
+    ref = pdf.sort_values(["g", "x"], ascending=[True, not descending])
+    ref["cum_w"] = ref.groupby("g").w.cumsum()
+    ref["idx"] = ref.groupby("g").cumcount() + 1
+    m = got.merge(ref, on=["g", "x"], suffixes=("", "_ref"))
+    assert len(m) == len(pdf) and (m.cum_w == m.cum_w_ref).all() and (m.idx == m.idx_ref).all()
