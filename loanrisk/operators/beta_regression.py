@@ -16,15 +16,21 @@ adds those sums up per matrix entry, and only (p + 1)^2 numbers reach the driver
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
+# Executors run this module's functions inside mapInPandas; ship them by value so the
+# job does not depend on the package being installed on every worker.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _HALF_LOG_2PI = 0.5 * math.log(2.0 * math.pi)
 
 
