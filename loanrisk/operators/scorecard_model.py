@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 INTERCEPT = "_intercept"
 MISSING = "Missing"
+# Order of the scorecard's features in reports and WoE matrices; other features follow in table order.
+FEATURE_ORDER = ("grade", "term", "dti", "annual_inc", "inq_last_6mths", "home_ownership", "purpose")
 MAX_SCORECARD_ROWS = 100_000
 
 
@@ -115,6 +117,8 @@ class Scorecard:
                 order.append(r["feature"])
                 per[r["feature"]] = []
             per[r["feature"]].append(r)
+        rank = {name: i for i, name in enumerate(FEATURE_ORDER)}
+        order = sorted(order, key=lambda n: (rank.get(n, len(rank)), order.index(n)))
         feats = []
         for name in order:
             rs = per[name]
