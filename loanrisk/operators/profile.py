@@ -172,7 +172,7 @@ def approx_describe(df: DataFrame, columns, accuracy: int = 10_000) -> DataFrame
     return wide.select(F.inline(rows))
 
 
-def cardinality_screen(df: DataFrame, columns, limit: int = 200, rsd: float = 0.01, band: float = 0.10) -> DataFrame:
+def cardinality_screen(df: DataFrame, columns, limit: int = 200, rsd: float = 0.02, band: float = 0.10) -> DataFrame:
     """Approximate distinct counts (HyperLogLog++) and the exact drop rule near ``limit``.
 
     Columns whose estimate lies within ``band`` of ``limit`` are counted exactly in

@@ -15,6 +15,7 @@ from ..operators import selection as SEL
 from ..operators import splits
 from ..operators import woe as W
 from ..operators.scorecard_model import FeatureBins, Scorecard
+from ..operators.partial_sums import logistic_newton_grid
 from ..operators.tree_bins import tree_cuts
 from ..session import materialize, new_output_dir
 from .cleaning import ORIGINATION_FEATURES, engineered
@@ -108,16 +109,18 @@ def woe_feature_build(spark: SparkSession, tables: str, output: str | None = Non
 
 
 def tune_and_fit(train: DataFrame, feats, grid=C_GRID, n_folds: int = 5, seed: int = 42):
-    """Five-fold Gini per C (shared Newton passes), the most stable C, and the refit on all rows."""
-    folded = splits.stratified_folds(train, label="bad", n_folds=n_folds, seed=seed)
-    comp = L.compress(folded, feats, "good_bad", group_cols=["fold"])
-    fits = {f"{i}:{f}": c for i, c in enumerate(grid) for f in range(n_folds)}
-    fits["final"] = None
-    ids = F.array(*[F.lit(k) for k in fits if k != "final"])
-    cv = comp.withColumn("_fit", F.explode(F.filter(ids, lambda k: F.split(k, ":")[1].cast("int") != F.col("fold"))))
-    fit = L.fit_many(cv, feats, {k: c for k, c in fits.items() if c is not None})
-    beta = F.create_map(*[v for k in fits if k != "final"
-                          for v in (F.lit(k), F.array(*[F.lit(float(b)) for b in fit.coefficients[k]]))])
+    """Five-fold Gini per C, the most stable C, and the refit on all rows.
+
+    All (C, fold) fits and the final fits for every C run in shared NumPy Newton
+    passes over the (checkpointed) training rows.
+    """
+    folded = materialize(splits.stratified_folds(train, label="bad", n_folds=n_folds, seed=seed)
+                         .select("id", "bad", "good_bad", "fold", *feats), keep_in_memory=True)
+    fits = {f"{i}:{f}": (c, f) for i, c in enumerate(grid) for f in range(n_folds)}
+    fits.update({f"{i}:all": (c, None) for i, c in enumerate(grid)})
+    coef = logistic_newton_grid(folded, feats, "good_bad", fits, fold_col="fold")
+    beta = F.create_map(*[v for k in fits if not k.endswith(":all")
+                          for v in (F.lit(k), F.array(*[F.lit(float(b)) for b in coef[k]]))])
     scored = folded.withColumn("_ci", F.explode(F.array(*[F.lit(str(i)) for i in range(len(grid))])))
     scored = scored.withColumn("_k", F.concat("_ci", F.lit(":"), F.col("fold").cast("string")))
     scored = scored.withColumn("_risk", -L._linear(F.element_at(beta, F.col("_k")), feats)).withColumn("is_bad", F.col("bad"))
@@ -126,8 +129,10 @@ def tune_and_fit(train: DataFrame, feats, grid=C_GRID, n_folds: int = 5, seed: i
         F.avg("gini").alias("m"), F.stddev_pop("gini").alias("s")).collect()}
     rows = [(float(c), *per_c.get(i, (None, None))) for i, c in enumerate(grid)]
     rows = [(c, m, s, (m - s) if m is not None else None) for c, m, s in rows]
-    best = max((r for r in rows if r[3] is not None), key=lambda r: (r[3], -r[0]))[0]
-    final = L.fit_single(train, feats, "good_bad", c=best)
+    best_i, best = max(((i, r[0]) for i, r in enumerate(rows) if r[3] is not None),
+                       key=lambda t: (rows[t[0]][3], -t[1]))
+    final = L.LogisticFit(terms=[L.INTERCEPT, *feats], coefficients={0: coef[f"{best_i}:all"]}, iterations=0,
+                          converged=True)
     return rows, best, final
 
 

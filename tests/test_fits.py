@@ -221,3 +221,17 @@ def test_special_functions():
     assert np.allclose(BR.lgamma(xs), [math.lgamma(v) for v in xs], rtol=1e-13, atol=1e-13)
     assert BR.digamma(np.array([1.0]))[0] == pytest.approx(-0.5772156649015329, abs=1e-13)
     assert BR.trigamma(np.array([1.0]))[0] == pytest.approx(math.pi ** 2 / 6, abs=1e-12)
+
+
+def test_grid_newton_matches_numpy(spark, design):
+    from loanrisk.operators.partial_sums import logistic_newton_grid
+    pdf, X, card = design
+    pdf = pdf.assign(fold=(pdf.id % 3).astype(int))
+    cols = [f"woe_{n}" for n in card.names]
+    fits = {"a": (0.1, 0), "b": (1.0, 2), "c": (5.0, None)}
+    got = logistic_newton_grid(spark.createDataFrame(pdf[["fold", "good_bad", *cols]]), cols, "good_bad", fits,
+                               fold_col="fold")
+    y = pdf.good_bad.to_numpy(float)
+    for k, (c, held) in fits.items():
+        m = np.ones(len(pdf), bool) if held is None else (pdf.fold != held).to_numpy()
+        assert np.allclose(got[k], newton(X[m], y[m], np.ones(m.sum()), c=c), atol=1e-8)
