@@ -142,8 +142,9 @@ def merge_monotonic(bins, smoothing: float = 0.2, clip: float = 4.0):
             x["woe"] = max(-clip, min(clip, math.log(pg / pb)))
 
     woe_all()
+    # The direction is set once, by the first and last bins before any merge.
+    decreasing = bool(ordered) and ordered[0]["woe"] > ordered[-1]["woe"]
     while len(ordered) > 1:
-        decreasing = ordered[0]["woe"] > ordered[-1]["woe"]
         bad = None
         for i in range(len(ordered) - 1):
             a, b = ordered[i]["woe"], ordered[i + 1]["woe"]

@@ -201,3 +201,16 @@ def test_cumulative_sums_exact_for_any_bucketing(spark, buckets, descending):
     ref["idx"] = ref.groupby("g").cumcount() + 1
     m = got.merge(ref, on=["g", "x"], suffixes=("", "_ref"))
     assert len(m) == len(pdf) and (m.cum_w == m.cum_w_ref).all() and (m.idx == m.idx_ref).all()
+
+
+def test_merge_monotonic_small_case():
+    from loanrisk.operators.selection import merge_monotonic
+    bins = {"ordered": [{"lower": None, "upper": 1.0, "g": 90, "b": 10}, {"lower": 1.0, "upper": 2.0, "g": 50, "b": 10},
+                        {"lower": 2.0, "upper": 3.0, "g": 70, "b": 10}, {"lower": 3.0, "upper": 4.0, "g": 0, "b": 0},
+                        {"lower": 4.0, "upper": None, "g": 20, "b": 30}],
+            "missing": {"g": 5, "b": 5}}
+    merged, missing = merge_monotonic(bins)
+    w = [x["woe"] for x in merged]
+    assert all(b <= a for a, b in zip(w, w[1:]))
+    assert [(x["lower"], x["upper"]) for x in merged] == [(None, 1.0), (1.0, 3.0), (4.0, None)]
+    assert missing["g"] == 5 and sum(x["g"] + x["b"] for x in merged) == 290
