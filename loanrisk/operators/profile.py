@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .cumulative import cumulative_sums
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -116,7 +117,7 @@ def describe_columns(df: DataFrame, exclude_types=(T.TimestampType, T.TimestampN
     nums = [c for c in cols if isinstance(df.schema[c].dataType, NUMERIC)]
     txts = [c for c in cols if c not in nums]
     spark = df.sparkSession
-    counts = value_counts(df, cols).cache()
+    counts = materialize(value_counts(df, cols))
     num_counts = counts.filter(F.col("num").isNotNull())
     moments = num_counts.groupBy("column_name").agg(
         F.sum("cnt").alias("count"),

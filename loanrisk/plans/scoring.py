@@ -130,14 +130,18 @@ def _band_table(spark: SparkSession) -> DataFrame:
 
 
 def band_and_decision_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """Count and share of current loans per risk band (all bands) and per batch decision."""
+    """Count and share of current loans per risk band (all bands) and per batch decision.
+
+    Loans are aggregated once to (band, decision) counts; the band rows, decision
+    rows and the total come from that small table.
+    """
     df, _ = scored_loans(spark, tables)
-    df = df.select("risk_band", "decision").cache()
-    total = df.agg(F.count(F.lit(1))).scalar()
-    bands = _band_table(spark).join(df.groupBy(F.col("risk_band").alias("band")).agg(F.count(F.lit(1)).alias("n")),
+    cells = df.groupBy("risk_band", "decision").agg(F.count(F.lit(1)).alias("n"))
+    total = cells.agg(F.sum("n")).scalar()
+    bands = _band_table(spark).join(cells.groupBy(F.col("risk_band").alias("band")).agg(F.sum("n").alias("n")),
                                     "band", "left").fillna(0, ["n"])
-    band_rows = bands.select(F.lit("band").alias("kind"), F.col("band").alias("label"), "n")
-    dec_rows = df.groupBy(F.col("decision").alias("label")).agg(F.count(F.lit(1)).alias("n")).select(
+    band_rows = bands.select(F.lit("band").alias("kind"), F.col("band").alias("label"), F.col("n").cast("long"))
+    dec_rows = cells.groupBy(F.col("decision").alias("label")).agg(F.sum("n").cast("long").alias("n")).select(
         F.lit("decision").alias("kind"), "label", "n")
     out = band_rows.unionByName(dec_rows)
     return out.withColumn("pct", F.bround(100.0 * F.col("n") / total, 1))
