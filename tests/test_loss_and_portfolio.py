@@ -125,3 +125,37 @@ def test_regulatory_capital_matches_python(spark, sf001):
 def test_stressed_loss_at_least_baseline(spark, sf001):
     s = loss.expected_loss_summary(spark, sf001).first()
     assert s.total_el_stressed >= s.total_el_baseline and s.mean_lgd_stressed >= s.mean_lgd_baseline
+
+
+def test_ingest_fails_without_required_column(spark, sf001, tmp_path):
+    from loanrisk.plans import cleaning
+    from loanrisk.sources.tables import MissingColumnError
+    folder = str(tmp_path)
+    read_table(spark, sf001, "loan_book").drop("loan_status").write.parquet(f"{folder}/loan_book.parquet")
+    with pytest.raises(MissingColumnError):
+        cleaning.loan_tape_ingest(spark, folder)
+
+
+def test_strict_model_comparison_halts_below_gini_gate(spark, sf01):
+    from loanrisk.plans import validation
+    table = validation.model_comparison(spark, sf01).collect()
+    logistic = [r for r in table if r.model == "logistic"][0]
+    if logistic.meets_gini:
+        validation.model_comparison(spark, sf01, strict=True)
+    else:
+        with pytest.raises(validation.GateFailure):
+            validation.model_comparison(spark, sf01, strict=True)
+
+
+def test_lgd_stress_matches_formula(spark, sf001):
+    want_el = want_rwa = want_el_s = want_rwa_s = 0.0
+    for _, p, l, e in _resolved_upload(spark, sf001):
+        ls = min(l + 0.02, 1.0)
+        want_el += p * l * e
+        want_el_s += p * ls * e
+        want_rwa += capital(p, l, e)[1]
+        want_rwa_s += capital(p, ls, e)[1]
+    r = portfolio.lgd_stress(spark, sf001).first()
+    assert r.el == pytest.approx(want_el) and r.el_stressed == pytest.approx(want_el_s)
+    assert r.rwa == pytest.approx(want_rwa) and r.rwa_stressed == pytest.approx(want_rwa_s)
+    assert r.el_change_pct == pytest.approx((want_el_s - want_el) / max(want_el, 1.0))
