@@ -69,3 +69,39 @@ def read_loan_tape(spark: SparkSession, path: str, required=REQUIRED_LOAN_COLUMN
         (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in LOAN_TAPE_SCHEMA.fields
     ])
+
+
+# Text tokens that mean "missing" in delivered CSV tapes; "NONE" (a home-ownership level) is not one.
+CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "null", "NULL", "<NA>", "#N/A")
+
+
+def read_loan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAN_TAPE_SCHEMA,
+                  null_tokens=CSV_NULL_TOKENS, required=REQUIRED_LOAN_COLUMNS) -> DataFrame:
+    """Read a CSV loan tape with a header into the declared schema.
+
+    Every column is read as text first; the listed tokens become null (a CSV reader
+    takes only one null token), leading spaces are kept, then each column is cast
+    leniently (unreadable numbers become null).  Fails when a required column is absent.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    require_columns(raw, required, f"loan tape {path}")
+    present = set(raw.columns)
+    cols = []
+    for f in schema.fields:
+        if f.name not in present:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        text = F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name))
+        value = text if isinstance(f.dataType, T.StringType) else F.trim(text).try_cast(f.dataType)
+        cols.append(value.alias(f.name))
+    return raw.select(*cols)
+
+
+def read_model_inputs(spark: SparkSession, folder: str, columns) -> DataFrame:
+    """The loan tape restricted to the key, the version time and the columns the models need.
+
+    Only these columns are read from storage (the projection reaches the scan).
+    """
+    wanted = ["id", "snapshot_at", *[c for c in columns if c not in ("id", "snapshot_at")]]
+    tape = read_table(spark, folder, "loan_book")
+    return tape.select(*[c for c in wanted if c in tape.columns])

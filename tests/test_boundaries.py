@@ -106,3 +106,18 @@ def test_smoothed_woe_small_table(spark):
 def test_clip_keeps_null(spark):
     df = spark.createDataFrame([(None,), (-1.0,), (2.0,)], "x double")
     assert [r.c for r in df.select(C.clip(F.col("x"), 0.0, 1.0).alias("c")).collect()] == [None, 0.0, 1.0]
+
+
+def test_csv_tape_null_tokens_and_types(spark, tmp_path):
+    from loanrisk.sources.tables import read_loan_csv
+    # A made-up two-loan tape written for the test.
+    text = ("id,member_id,loan_amnt,term,home_ownership,revol_util,emp_length,issue_d,earliest_cr_line,loan_status,"
+            "snapshot_at,received_at,dti\n"
+            "1,10,1000, 36 months,NONE,42.5%,n/a,Jan-15,Mar-99,Current,2020-01-01 00:00:00,2020-01-02 00:00:00,n/a\n"
+            "2,11,junk,60 months,None,,< 1 year,Feb-16,Apr-01,NA,2020-01-01 00:00:00,2020-01-02 00:00:00,12.5\n")
+    path = tmp_path / "tape.csv"
+    path.write_text(text)
+    rows = read_loan_csv(spark, str(path)).orderBy("id").collect()
+    assert rows[0].term == " 36 months" and rows[0].home_ownership == "NONE" and rows[0].dti is None
+    assert rows[0].emp_length is None and rows[1].loan_amnt is None and rows[1].home_ownership is None
+    assert rows[1].loan_status is None and rows[1].dti == 12.5 and rows[0].loan_amnt == 1000.0
