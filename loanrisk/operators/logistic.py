@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .partial_sums import logistic_newton_grid
 
 INTERCEPT = "_intercept"
 
@@ -53,46 +54,16 @@ def fit_many(compressed: DataFrame, features, fits: dict, fit_col: str = "_fit",
     """Fit one model per fit id.
 
     ``compressed`` holds ``fit_col`` (which fit a row belongs to), the feature
-    columns, ``_pos`` and ``_neg``; ``fits`` maps fit id -> C.
+    columns, ``_pos`` and ``_neg``; ``fits`` maps fit id -> C.  The compressed rows
+    are checkpointed and kept in memory; each Newton iteration of all fits is one
+    pass of per-partition NumPy sums.
     """
-    data = materialize(compressed, keep_in_memory=True)
-    p = len(features) + 1
-    ids = list(fits)
-    beta = {i: np.zeros(p) for i in ids}
-    penalty = {i: np.diag([0.0] + [1.0 / fits[i]] * (p - 1)) for i in ids}
-    x = [F.lit(1.0)] + [F.col(f) for f in features]
-    converged = False
-    it = 0
-    for it in range(1, max_iter + 1):
-        beta_map = F.create_map(*[v for i in ids for v in (F.lit(i), F.array(*[F.lit(float(b)) for b in beta[i]]))])
-        step = data.withColumn("_z", _linear(F.element_at(beta_map, F.col(fit_col)), features))
-        step = step.withColumn("_p", 1.0 / (1.0 + F.exp(-F.col("_z"))))
-        step = step.withColumns({"_r": F.col("_pos") - (F.col("_pos") + F.col("_neg")) * F.col("_p"),
-                                 "_h": (F.col("_pos") + F.col("_neg")) * F.col("_p") * (1.0 - F.col("_p"))})
-        aggs = [F.sum(F.col("_r") * x[a]).alias(f"g{a}") for a in range(p)]
-        aggs += [F.sum(F.col("_h") * x[a] * x[b]).alias(f"h{a}_{b}") for a in range(p) for b in range(a, p)]
-        rows = {r[fit_col]: r for r in step.groupBy(fit_col).agg(*aggs).collect()}
-        biggest = 0.0
-        for i in ids:
-            r = rows.get(i)
-            if r is None:
-                continue
-            g = np.array([r[f"g{a}"] for a in range(p)]) - penalty[i] @ beta[i]
-            h = np.zeros((p, p))
-            for a in range(p):
-                for b in range(a, p):
-                    h[a, b] = h[b, a] = r[f"h{a}_{b}"]
-            h = h + penalty[i]
-            try:
-                delta = np.linalg.solve(h, g)
-            except np.linalg.LinAlgError:
-                delta = np.linalg.lstsq(h, g, rcond=None)[0]
-            beta[i] = beta[i] + delta
-            biggest = max(biggest, float(np.max(np.abs(delta))))
-        if biggest < tol:
-            converged = True
-            break
-    return LogisticFit(terms=[INTERCEPT, *features], coefficients=beta, iterations=it, converged=converged)
+    data = materialize(compressed.select(fit_col, *features, "_pos", "_neg"), keep_in_memory=True)
+    info: dict = {}
+    coef = logistic_newton_grid(data, list(features), None, {i: (c, None) for i, c in fits.items()},
+                                fit_col=fit_col, weights=("_pos", "_neg"), max_iter=max_iter, tol=tol, info=info)
+    return LogisticFit(terms=[INTERCEPT, *features], coefficients=coef, iterations=info["iterations"],
+                       converged=info["converged"])
 
 
 def fit_single(df: DataFrame, features, label: str, c: float = 1.0, weight: str | None = None, **kw) -> LogisticFit:
