@@ -1,10 +1,10 @@
-"""A keyed table kept current by micro-batches.
+"""Committed micro-batch folders of a streaming table.
 
-Each micro-batch writes a complete new version of the table to
-``<table>/batch=<id>`` and marks it committed; the newest committed version is
-the table.  A replayed batch rebuilds its version from the newest version before
-it, so replays and restarts give the same table.  (A lake format with MERGE
-would rewrite only the touched files; this keeps to plain Parquet.)
+Each micro-batch writes its rows to ``<table>/batch=<id>`` and then a commit
+marker; readers see only marked folders, so a batch that failed midway is
+invisible until its replay rewrites the folder.  Used two ways: as a change log
+(every committed folder, the newest entry per key wins) and as full versions
+(the newest committed folder is the table).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
+BATCH_COLUMN = "batch"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,3 +52,11 @@ def write_version(df: DataFrame, table: str, batch_id: int) -> None:
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     versions = committed_versions(spark, table)
     return read_version(spark, table, versions[-1]) if versions else None
+
+
+def read_log(spark: SparkSession, table: str) -> DataFrame:
+    """Every committed folder, with its micro-batch number in ``batch``."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        raise FileNotFoundError(f"no committed micro-batch under {table}")
+    return spark.read.option("basePath", table).parquet(*[f"{table}/{BATCH_COLUMN}={v}" for v in versions])

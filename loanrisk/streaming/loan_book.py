@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.lgd_model import LgdModel, scenario_shift
 from ..operators.scorecard_model import Scorecard
+from ..sources.loans import latest_by_key
 from ..sources.tables import LOAN_TAPE_SCHEMA
 from . import keyed_table as KT
 
@@ -30,22 +31,46 @@ def merge_latest(previous: DataFrame | None, batch: DataFrame, columns) -> DataF
     return merged.select("id", "_row.*", "versions")
 
 
+def latest_per_loan(deliveries: DataFrame, columns) -> DataFrame:
+    """Streaming aggregation: per id the row with the latest snapshot and the set of snapshot times seen.
+
+    The state store keeps one small row per loan, so a micro-batch costs the size of
+    its delivery, not of the table; a late older version leaves ``max_by`` unchanged
+    and exact repeats add nothing to the set.
+    """
+    return deliveries.groupBy("id").agg(
+        F.max_by(F.struct(*columns), F.col("snapshot_at")).alias("_row"),
+        F.collect_set("snapshot_at").alias("versions"))
+
+
 def current_loan_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         files_per_batch: int = 1):
-    """Start the upsert stream (available-now trigger) and return the query handle."""
+    """Start the upsert stream (available-now trigger) and return the query handle.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev_v = KT.latest_version_before(spark, table, batch_id)
-        prev = KT.read_version(spark, table, prev_v) if prev_v is not None else None
-        KT.write_version(merge_latest(prev, batch, CURRENT_COLUMNS), table, batch_id)
+    Each micro-batch emits, in update mode, the current row of every loan its
+    deliveries touched and appends them to ``table`` as one committed batch
+    folder; the current table is the newest entry per id (``current_loan_table``).
+    A replayed batch recomputes the same rows from the same state version and
+    overwrites its own folder.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        KT.write_version(batch.select("id", "_row.*", "versions"), table, batch_id)
 
-    return (read_deliveries(spark, landing, files_per_batch).writeStream.foreachBatch(upsert)
+    latest = latest_per_loan(read_deliveries(spark, landing, files_per_batch), CURRENT_COLUMNS)
+    return (latest.writeStream.outputMode("update").foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_loan_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current-loan table with the number of distinct versions seen per loan."""
-    cur = KT.read_current(spark, table)
+    """The current-loan table with the number of distinct versions seen per loan.
+
+    The newest committed entry of each id in the upsert log is its current row;
+    ``row_number() = 1`` per id lets Spark limit each partition to one row per id
+    before the shuffle.
+    """
+    log = KT.read_log(spark, table)
+    cur = latest_by_key(log, ["id"], KT.BATCH_COLUMN)
     return cur.select("id", *CURRENT_COLUMNS, F.size("versions").cast("long").alias("n_versions"))
 
 
