@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.lgd_model import LgdModel, scenario_shift
 from ..operators.scorecard_model import Scorecard
@@ -11,6 +16,10 @@ from ..sources.loans import latest_by_key
 from ..sources.tables import LOAN_TAPE_SCHEMA
 from . import keyed_table as KT
 
+# Executors run the per-loan state function; ship this module by value so workers
+# do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CURRENT_COLUMNS = ("member_id", "loan_status", "snapshot_at", "received_at", "recoveries", "total_pymnt")
 
 
@@ -20,17 +29,6 @@ def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 1)
             .option("recursiveFileLookup", "true").parquet(landing))
 
 
-def merge_latest(previous: DataFrame | None, batch: DataFrame, columns) -> DataFrame:
-    """Latest row per id over the stored table and a batch; ``versions`` keeps the distinct snapshot times."""
-    cols = ["id", *columns]
-    fresh = batch.select(*cols, F.array(F.col("snapshot_at")).alias("versions"))
-    both = fresh if previous is None else previous.select(*cols, "versions").unionByName(fresh)
-    merged = both.groupBy("id").agg(
-        F.max_by(F.struct(*columns), F.col("snapshot_at")).alias("_row"),
-        F.array_distinct(F.flatten(F.collect_list("versions"))).alias("versions"))
-    return merged.select("id", "_row.*", "versions")
-
-
 def latest_per_loan(deliveries: DataFrame, columns) -> DataFrame:
     """Streaming aggregation: per id the row with the latest snapshot and the set of snapshot times seen.
 
@@ -88,43 +86,73 @@ def score_losses(df: DataFrame, card: Scorecard, model: LgdModel, exposures: Dat
                                "el_stressed": F.col("pd") * F.col("lgd_stressed") * F.col("ead")})
 
 
+LOSS_STATE = "snapshot_at timestamp, el_baseline double, el_stressed double, counted boolean"
+LOSS_CHANGE = ("id bigint, snapshot_at timestamp, ead double, pd double, lgd_baseline double, lgd_stressed double, "
+               "el_baseline double, el_stressed double, d_loans long, d_el_baseline double, d_el_stressed double")
+
+
+def newest_loss_per_loan(key, batches, state):
+    """Per loan: keep the scored row with the latest snapshot; emit it with its change to the totals.
+
+    The state holds the loan's current snapshot time and losses.  A delivery that is
+    not newer (a late older version or an exact repeat) emits nothing.  A loan
+    without exposure counts zero towards the totals.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    new = rows.loc[rows["snapshot_at"].idxmax()]
+    old = state.get if state.exists else None
+    if old is not None and not new["snapshot_at"] > pd.Timestamp(old[0]):
+        return
+    counted = not pd.isna(new["ead"])
+    el_b = float(new["el_baseline"]) if counted else 0.0
+    el_s = float(new["el_stressed"]) if counted else 0.0
+    old_b, old_s, old_n = (old[1], old[2], int(old[3])) if old is not None else (0.0, 0.0, 0)
+    state.update((new["snapshot_at"].to_pydatetime(), el_b, el_s, counted))
+    out = {c: [new[c]] for c in ("id", "snapshot_at", *SCORED)}
+    out.update(d_loans=[int(counted) - old_n], d_el_baseline=[el_b - old_b], d_el_stressed=[el_s - old_s])
+    yield pd.DataFrame(out)
+
+
 def expected_loss_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, card: Scorecard,
                          model: LgdModel, exposures: DataFrame, files_per_batch: int = 1):
-    """Score deliveries as they arrive; keep per-loan losses keyed by id, append changes and running totals.
-
-    Per batch: the latest delivered version per loan replaces the stored one only
-    when it is newer; changed loans are rescored and appended to ``<output>/changes``
-    (partitioned by batch); the keyed loss table and the one-row totals are new
-    versions under ``<output>/losses`` and ``<output>/totals``.
+    """Score deliveries as they arrive; append per-loan losses and keep one-row running totals.
+
+    Every delivered row is scored by projections (a left join to the static
+    exposures, the scorecard and the LGD model).  A per-loan state keeps the newest
+    snapshot's losses, so a micro-batch emits only loans that received a newer
+    version, together with their change to the totals.  Each micro-batch appends
+    those rows to ``<output>/changes`` and writes the previous totals plus the
+    changes to ``<output>/totals``; both are committed batch folders, and a replay
+    recomputes the same rows from the same state version.
     """
     needed = sorted({"id", "snapshot_at", "term", "int_rate", "dti", *card.names,
                      *[t for t, _, _, _ in model.terms if t in LOAN_TAPE_SCHEMA.fieldNames()]})
     exp = exposures.filter(F.col("ead").isNotNull()).select("id", "ead")
-    features = [c for c in needed if c != "id"]
+    scored = score_losses(read_deliveries(spark, landing, files_per_batch).select(*needed), card, model, exp)
+    changes = scored.select("id", "snapshot_at", *SCORED).groupBy("id").applyInPandasWithState(
+        newest_loss_per_loan, LOSS_CHANGE, LOSS_STATE, "update", GroupStateTimeout.NoTimeout)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev_v = KT.latest_version_before(spark, f"{output}/losses", batch_id)
-        prev = KT.read_version(spark, f"{output}/losses", prev_v) if prev_v is not None else None
-        latest = merge_latest(None, batch.select(*needed), features).drop("versions")
-        if prev is not None:
-            newer = latest.join(prev.select("id", F.col("snapshot_at").alias("_old")), "id", "left").filter(
-                F.col("_old").isNull() | (F.col("snapshot_at") > F.col("_old"))).drop("_old")
-        else:
-            newer = latest
-        changed = score_losses(newer, card, model, exp).select(*needed, *SCORED)
-        changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{output}/changes/batch_id={batch_id}")
-        table = changed if prev is None else prev.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-        KT.write_version(table, f"{output}/losses", batch_id)
-        totals = table.filter(F.col("ead").isNotNull()).agg(
-            F.count(F.lit(1)).alias("n_loans"), F.sum("el_baseline").alias("total_el_baseline"),
-            F.sum("el_stressed").alias("total_el_stressed"))
+        KT.write_version(batch, f"{output}/changes", batch_id)
+        step = batch.agg(F.count(F.lit(1)).alias("n"), F.sum("d_loans").alias("dn"),
+                         F.sum("d_el_baseline").alias("db"), F.sum("d_el_stressed").alias("ds")).first()
+        prev_v = KT.latest_version_before(spark, f"{output}/totals", batch_id)
+        prev = KT.read_version(spark, f"{output}/totals", prev_v).first() if prev_v is not None else None
+        n, b, s_ = (prev["n_loans"], prev["total_el_baseline"], prev["total_el_stressed"]) if prev else (0, 0.0, 0.0)
+        totals = spark.createDataFrame([(n + (step["dn"] or 0), b + (step["db"] or 0.0), s_ + (step["ds"] or 0.0))],
+                                       "n_loans long, total_el_baseline double, total_el_stressed double")
         KT.write_version(totals, f"{output}/totals", batch_id)
 
-    return (read_deliveries(spark, landing, files_per_batch).writeStream.foreachBatch(process)
+    return (changes.writeStream.outputMode("update").foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def expected_loss_table(spark: SparkSession, output: str) -> DataFrame:
-    cur = KT.read_current(spark, f"{output}/losses")
+    """Current losses of every loan with an exposure: the newest logged row per id."""
+    cur = latest_by_key(KT.read_log(spark, f"{output}/changes"), ["id"], KT.BATCH_COLUMN)
     return cur.filter(F.col("ead").isNotNull()).select("id", *SCORED)
+
+
+def expected_loss_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The running totals after the newest committed micro-batch."""
+    return KT.read_current(spark, f"{output}/totals")

@@ -50,3 +50,43 @@ def test_upsert_rerun_without_new_deliveries_changes_nothing(spark):
     _run(LB.current_loan_upsert(*args))
     after = LB.current_loan_table(spark, f"{root}/table")
     assert after.collect() == before and after.filter(F.col("n_versions") == 1).count() == 1
+
+
+def test_expected_loss_stream_totals_follow_newest_versions(spark, sf001):
+    from loanrisk.operators.lgd_model import LgdModel
+    from loanrisk.operators.scorecard_model import Scorecard
+    from loanrisk.sources.tables import read_table
+    card = Scorecard.from_table(read_table(spark, sf001, "pd_scorecard"))
+    model = LgdModel.from_table(read_table(spark, sf001, "lgd_model"))
+    exposures = spark.createDataFrame([(1, 1000.0), (2, 500.0), (3, None)], "id bigint, ead double")
+    root = new_output_dir(spark, "test_small_el_stream")
+    args = (spark, f"{root}/landing", f"{root}/out", f"{root}/cp", card, model, exposures)
+
+    def row(i, snap, rate, received):
+        r = _row(i, snap, "Current", received)
+        r.update(int_rate=rate, dti=10.0, term=" 36 months")
+        return r
+
+    _deliver(spark, f"{root}/landing/d0", [row(1, 10, 12.0, 1), row(2, 3, 8.0, 1), row(3, 3, 9.0, 1)])
+    _run(LB.expected_loss_stream(*args))
+    # A late older version of loan 1, an exact repeat of loan 3 and a newer loan 2.
+    _deliver(spark, f"{root}/landing/d1", [row(1, 5, 25.0, 2), row(3, 3, 9.0, 2)])
+    _deliver(spark, f"{root}/landing/d2", [row(2, 8, 20.0, 3)])
+    _run(LB.expected_loss_stream(*args))
+    got = {r["id"]: r for r in LB.expected_loss_table(spark, f"{root}/out").collect()}
+    final = [row(1, 10, 12.0, 1), row(2, 8, 20.0, 3)]
+    ref = LB.score_losses(_frame(spark, final), card, model, exposures.filter(F.col("ead").isNotNull()))
+    want = {r["id"]: r for r in ref.collect()}
+    assert set(got) == {1, 2}
+    for i in (1, 2):
+        for c in LB.SCORED:
+            assert got[i][c] == want[i][c]
+    tot = LB.expected_loss_totals(spark, f"{root}/out").first()
+    assert tot["n_loans"] == 2
+    assert abs(tot["total_el_baseline"] - sum(w["el_baseline"] for w in want.values())) < 1e-9
+    assert abs(tot["total_el_stressed"] - sum(w["el_stressed"] for w in want.values())) < 1e-9
+
+
+def _frame(spark, rows):
+    names = LOAN_TAPE_SCHEMA.fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], LOAN_TAPE_SCHEMA)
