@@ -35,7 +35,19 @@ def _with_totals(df: DataFrame, keys) -> DataFrame:
 
 def auc(df: DataFrame, keys, score: str = "pd", label: str = LABEL) -> DataFrame:
     """Exact AUC of ``score`` for the bad class (ties count one half) and Gini = 2 AUC - 1."""
-    counts = cumulative_sums(score_counts(df, keys, score, label), keys, score, ["n_good"])
+    return auc_from_counts(score_counts(df, keys, score, label), keys, score)
+
+
+def auc_from_counts(counts: DataFrame, keys, score: str) -> DataFrame:
+    """:func:`auc` from rows already carrying ``n_bad`` and ``n_good`` (one score may repeat).
+
+    Lets a table of weighted rows, such as a compressed design, be evaluated
+    without expanding it back to one row per loan.
+    """
+    counts = counts.groupBy(*keys, score).agg(
+        F.sum("n_bad").cast("long").alias("n_bad"), F.sum("n_good").cast("long").alias("n_good"))
+    counts = counts.withColumn("n", F.col("n_bad") + F.col("n_good"))
+    counts = cumulative_sums(counts, keys, score, ["n_good"])
     contrib = counts.withColumn("_c", F.col("n_bad") * (F.col("cum_n_good") - F.col("n_good") / 2.0))
     agg = contrib.groupBy(*keys).agg(
         F.sum("n").cast("long").alias("n"), F.sum("n_bad").cast("long").alias("n_bad"),

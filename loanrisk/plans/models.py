@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import logistic as L
 from ..operators import metrics as M
+from ..session import materialize
 from ..sources.loans import latest_scores
 from ..sources.tables import read_table
 from .common import woe_design
@@ -49,9 +50,21 @@ def _fold_rows(spark, tables, design):
     return design.join(folds, "id")
 
 
-def cross_validated_fits(rows: DataFrame, feats, grid, folds) -> tuple[L.LogisticFit, dict]:
-    """Fit every (C, held-out fold) model in shared Newton passes; fit ids are 'i:f'."""
-    comp = L.compress(rows, feats, "good_bad", group_cols=["fold"])
+def compressed_folds(rows: DataFrame, feats) -> tuple[DataFrame, list]:
+    """Training rows compressed to (fold, distinct WoE vector) with good (``_pos``) and bad (``_neg``) counts.
+
+    The compressed table is checkpointed: the fits and the held-out scoring both read it.
+    """
+    comp = materialize(L.compress(rows, feats, "good_bad", group_cols=["fold"]))
+    folds = sorted(r["fold"] for r in comp.select("fold").distinct().collect())
+    return comp, folds
+
+
+def cross_validated_fits(comp: DataFrame, feats, grid, folds) -> tuple[L.LogisticFit, dict]:
+    """Fit every (C, held-out fold) model in shared Newton passes; fit ids are 'i:f'.
+
+    ``comp`` is the output of :func:`compressed_folds`.
+    """
     fits = {f"{i}:{f}": c for i, c in enumerate(grid) for f in folds}
     ids = F.array(*[F.lit(k) for k in fits])
     exploded = comp.withColumn("_fit", F.explode(F.filter(ids, lambda k: F.split(k, ":")[1].cast("int") != F.col("fold"))))
@@ -62,24 +75,29 @@ def out_of_fold_pd(spark: SparkSession, tables: str, c: float = 1.0) -> DataFram
     """P(good) of each training loan from the model fitted without its fold."""
     design, feats, _ = _design(spark, tables)
     rows = _fold_rows(spark, tables, design)
-    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    fit, fits = cross_validated_fits(rows, feats, [c], folds)
+    comp, folds = compressed_folds(rows, feats)
+    fit, fits = cross_validated_fits(comp, feats, [c], folds)
     beta = F.create_map(*[v for f in folds for v in (F.lit(f), F.array(*[F.lit(float(b)) for b in fit.coefficients[f"0:{f}"]]))])
     z = L._linear(F.element_at(beta, F.col("fold")), feats)
     return rows.select("id", F.col("fold").cast("int"), (1.0 / (1.0 + F.exp(-z))).alias("p_good"))
 
 
 def tune_regularization(spark: SparkSession, tables: str, grid=C_GRID) -> DataFrame:
-    """Five-fold Gini per ridge strength, its population deviation and the most stable choice."""
+    """Five-fold Gini per ridge strength, its population deviation and the most stable choice.
+
+    Each held-out fold is scored on the compressed design: a distinct WoE vector
+    has one score per model, so its good and bad counts enter the AUC as they are.
+    """
     design, feats, _ = _design(spark, tables)
     rows = _fold_rows(spark, tables, design)
-    folds = sorted(r["fold"] for r in rows.select("fold").distinct().collect())
-    fit, fits = cross_validated_fits(rows, feats, grid, folds)
+    comp, folds = compressed_folds(rows, feats)
+    fit, fits = cross_validated_fits(comp, feats, grid, folds)
     held = F.array(*[F.lit(f"{i}") for i in range(len(grid))])
     beta = F.create_map(*[v for k in fits for v in (F.lit(k), F.array(*[F.lit(float(b)) for b in fit.coefficients[k]]))])
-    scored = rows.withColumn("_ci", F.explode(held)).withColumn("_k", F.concat("_ci", F.lit(":"), F.col("fold").cast("string")))
-    scored = scored.withColumn("_risk", -L._linear(F.element_at(beta, F.col("_k")), feats)).withColumn("is_bad", F.col("bad"))
-    gini = M.auc(scored.select("_ci", "fold", "_risk", "is_bad"), ["_ci", "fold"], score="_risk").select("_ci", "fold", "gini")
+    scored = comp.withColumn("_ci", F.explode(held)).withColumn("_k", F.concat("_ci", F.lit(":"), F.col("fold").cast("string")))
+    scored = scored.select("_ci", "fold", (-L._linear(F.element_at(beta, F.col("_k")), feats)).alias("_risk"),
+                           F.col("_neg").alias("n_bad"), F.col("_pos").alias("n_good"))
+    gini = M.auc_from_counts(scored, ["_ci", "fold"], "_risk").select("_ci", "fold", "gini")
     per_c = gini.groupBy("_ci").agg(F.avg("gini").alias("mean_gini"), F.stddev_pop("gini").alias("std_gini")).collect()
     stats = {int(r["_ci"]): (r["mean_gini"], r["std_gini"]) for r in per_c}
     out = []
