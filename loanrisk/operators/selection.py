@@ -67,16 +67,29 @@ def greedy_prune(names, iv: dict, r: np.ndarray, limit: float) -> dict:
     return {names[k]: k not in dropped for k in range(len(names))}
 
 
+# Most distinct values per column that the rank lookup accepts; WoE columns have one per bin.
+MAX_RANK_LEVELS = 10_000
+
+
 def average_rank_columns(df: DataFrame, cols) -> dict:
     """Per column a map from each distinct value to its average rank (ties share the mean rank).
 
-    Only the distinct values of each column and their counts reach the driver.
+    Meant for binned columns such as WoE values, which take one value per bin:
+    only the distinct values of each column and their counts reach the driver,
+    and a column with more than ``MAX_RANK_LEVELS`` values is refused.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")) for c in cols])
-    counts = df.select(F.inline(pairs)).groupBy("c", "v").agg(F.count(F.lit(1)).alias("k")).collect()
+    bound = MAX_RANK_LEVELS * len(cols)
+    counts = (df.select(F.inline(pairs)).groupBy("c", "v").agg(F.count(F.lit(1)).alias("k"))
+              .limit(bound + 1).collect())
+    if len(counts) > bound:
+        raise ValueError(f"rank columns take more than {MAX_RANK_LEVELS} distinct values each on average; bin them first")
     per: dict = {c: [] for c in cols}
     for r in counts:
         per[r["c"]].append((r["v"], r["k"]))
+    wide = [c for c, vals in per.items() if len(vals) > MAX_RANK_LEVELS]
+    if wide:
+        raise ValueError(f"rank columns {wide} take more than {MAX_RANK_LEVELS} distinct values; bin them first")
     out = {}
     for c, vals in per.items():
         vals.sort()

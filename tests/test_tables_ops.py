@@ -214,3 +214,17 @@ def test_merge_monotonic_small_case():
     assert all(b <= a for a, b in zip(w, w[1:]))
     assert [(x["lower"], x["upper"]) for x in merged] == [(None, 1.0), (1.0, 3.0), (4.0, None)]
     assert missing["g"] == 5 and sum(x["g"] + x["b"] for x in merged) == 290
+
+
+def test_rank_lookup_refuses_unbinned_column(spark):
+    from loanrisk.operators import selection as SEL
+    df = spark.range(0, 30).selectExpr("cast(id as double) as x", "cast(id % 3 as double) as y")
+    old = SEL.MAX_RANK_LEVELS
+    SEL.MAX_RANK_LEVELS = 10
+    try:
+        with pytest.raises(ValueError):
+            SEL.average_rank_columns(df, ["x", "y"])
+        ranks = SEL.average_rank_columns(df.select("y"), ["y"])
+        assert ranks["y"] == {0.0: 5.5, 1.0: 15.5, 2.0: 25.5}
+    finally:
+        SEL.MAX_RANK_LEVELS = old
