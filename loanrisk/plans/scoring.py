@@ -170,8 +170,11 @@ def scorecard_scoring_run(spark: SparkSession, tables: str, output: str | None =
     scored = df.select("id", "pd", "score", "risk_band", "decision")
     scored.write.mode("errorifexists").parquet(f"{target}/loans")
     written = spark.read.parquet(f"{target}/loans")
-    counts = (written.groupBy(F.lit("band").alias("kind"), F.col("risk_band").alias("label")).count()
-              .unionByName(written.groupBy(F.lit("decision").alias("kind"), F.col("decision").alias("label")).count()))
+    # One scan to (band, decision) pairs; both count tables come from those few rows.
+    mix = written.groupBy("risk_band", "decision").agg(F.count(F.lit(1)).alias("n"))
+    counts = (mix.groupBy(F.lit("band").alias("kind"), F.col("risk_band").alias("label")).agg(F.sum("n").alias("count"))
+              .unionByName(mix.groupBy(F.lit("decision").alias("kind"), F.col("decision").alias("label"))
+                           .agg(F.sum("n").alias("count"))))
     counts.write.mode("errorifexists").parquet(f"{target}/counts")
     return written
 
