@@ -72,6 +72,11 @@ def current_loan_table(spark: SparkSession, table: str) -> DataFrame:
     return cur.select("id", *CURRENT_COLUMNS, F.size("versions").cast("long").alias("n_versions"))
 
 
+def compact_current_loans(spark: SparkSession, table: str) -> int | None:
+    """Compact the upsert log to its current rows (a maintenance job, safe beside the stream)."""
+    return KT.compact_log(spark, table, ["id"])
+
+
 SCORED = ("ead", "pd", "lgd_baseline", "lgd_stressed", "el_baseline", "el_stressed")
 
 
@@ -153,6 +158,11 @@ def expected_loss_table(spark: SparkSession, output: str) -> DataFrame:
     return cur.filter(F.col("ead").isNotNull()).select("id", *SCORED)
 
 
+def compact_expected_losses(spark: SparkSession, output: str) -> int | None:
+    """Compact the per-loan loss log to its newest rows (a maintenance job, safe beside the stream)."""
+    return KT.compact_log(spark, f"{output}/changes", ["id"])
+
+
 def expected_loss_totals(spark: SparkSession, output: str) -> DataFrame:
     """The running totals after the newest committed micro-batch."""
     return KT.read_current(spark, f"{output}/totals")

@@ -52,6 +52,33 @@ def test_upsert_rerun_without_new_deliveries_changes_nothing(spark):
     assert after.collect() == before and after.filter(F.col("n_versions") == 1).count() == 1
 
 
+def test_compacted_upsert_log_reads_the_same_table(spark):
+    from loanrisk.streaming import keyed_table as KT
+    root = new_output_dir(spark, "test_compacted_upsert")
+    args = (spark, f"{root}/landing", f"{root}/table", f"{root}/cp")
+    _deliver(spark, f"{root}/landing/d0", [_row(1, 10, "Current", 1), _row(2, 3, "Current", 1)])
+    _run(LB.current_loan_upsert(*args))
+    first = LB.compact_current_loans(spark, f"{root}/table")
+    assert LB.compact_current_loans(spark, f"{root}/table") == first
+    _deliver(spark, f"{root}/landing/d1", [_row(1, 5, "Late (31-120 days)", 2), _row(2, 3, "Current", 2),
+                                           _row(3, 1, "Fully Paid", 2)])
+    _deliver(spark, f"{root}/landing/d2", [_row(2, 8, "Charged Off", 3)])
+    _run(LB.current_loan_upsert(*args))
+    want = {1: ("Current", 10, 2, 1), 2: ("Charged Off", 8, 2, 3), 3: ("Fully Paid", 1, 1, 2)}
+
+    def table():
+        return {r["id"]: (r["loan_status"], r["snapshot_at"].day, r["n_versions"], r["received_at"].day)
+                for r in LB.current_loan_table(spark, f"{root}/table").collect()}
+
+    assert table() == want
+    full = KT.read_log(spark, f"{root}/table").count()
+    last = LB.compact_current_loans(spark, f"{root}/table")
+    assert last > first
+    assert table() == want
+    # The base holds one row per loan, so a read no longer touches the older batches.
+    assert KT.read_log(spark, f"{root}/table").count() == 3 < full
+
+
 def test_expected_loss_stream_totals_follow_newest_versions(spark, sf001):
     from loanrisk.operators.lgd_model import LgdModel
     from loanrisk.operators.scorecard_model import Scorecard
@@ -69,6 +96,7 @@ def test_expected_loss_stream_totals_follow_newest_versions(spark, sf001):
 
     _deliver(spark, f"{root}/landing/d0", [row(1, 10, 12.0, 1), row(2, 3, 8.0, 1), row(3, 3, 9.0, 1)])
     _run(LB.expected_loss_stream(*args))
+    assert LB.compact_expected_losses(spark, f"{root}/out") is not None
     # A late older version of loan 1, an exact repeat of loan 3 and a newer loan 2.
     _deliver(spark, f"{root}/landing/d1", [row(1, 5, 25.0, 2), row(3, 3, 9.0, 2)])
     _deliver(spark, f"{root}/landing/d2", [row(2, 8, 20.0, 3)])
