@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,26 +137,50 @@ def fit_discriminant(labelled: DataFrame, pooled_share: float = POOLED_SHARE, di
     return Discriminant(np.array(means), np.array(factors), float(np.log((counts[1] + 1) / (counts[0] + 1))))
 
 
+def learn_quality(statistics: DataFrame, labels: DataFrame, training: Column, id_col: str = "doc_id",
+                  label_col: str = "quality") -> Discriminant:
+    """Fit to the measured documents whose row in ``labels`` meets ``training``; null labels are left out."""
+    known = labels.where(training & F.col(label_col).isNotNull()).select(
+        F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
+    return fit_discriminant(statistics.join(known, "doc_id"))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "quality") -> DataFrame:
     """One row per document: id, ``score`` from 0 to 1 (higher: likelier good) and ``predicted`` (1 from score 0.5).
 
-    Learns from the labels whose row in ``labels`` meets ``training``; null labels are
-    left out.  Scores depend on the text alone.  A null text is an empty one and gets a
-    score too.  An empty table gives an empty result.
+    Learns from the labels whose row in ``labels`` meets ``training``.  Scores depend on the
+    text alone.  A null text is an empty one and gets a score too.  An empty table gives an
+    empty result.
     """
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     measured = stored(document_statistics(texts), "text_statistics")
-    known = labels.where(training & F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    model = fit_discriminant(measured.join(known, "doc_id"))
+    model = learn_quality(measured, labels, training, id_col, label_col)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             scores = model.score(np.array(batch["statistics"].tolist(), float).reshape(-1, _D))
-            yield pd.DataFrame({id_col: batch["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype("int32")})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "predicted": (scores >= 0.5).astype("int32")})
+
+    return measured.mapInPandas(score, "doc_id long, score double, predicted int").withColumnRenamed("doc_id", id_col)
+
+
+def drop_poor_documents(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                        label_col: str = "quality") -> DataFrame:
+    """The documents, with all their columns, that all labels together make likelier good than poor.
+
+    Texts are measured a second time where they lie instead of being shuffled to their scores.
+    """
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    model = learn_quality(document_statistics(texts), labels, F.lit(True), id_col, label_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                statistics = np.array([text_statistics(t.as_py()) for t in batch.column(text_col)])
+                yield batch.filter(pa.array(model.score(statistics) >= 0.5))
 
-    return measured.mapInPandas(score, f"`{id_col}` long, score double, predicted int")
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
