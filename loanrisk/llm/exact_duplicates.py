@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm.tables import WHITE_SPACE, stored
+from loanrisk.llm.tables import WHITE_SPACE, stored, with_group
 from loanrisk.sources.tables import read_table
 
 BITS_PER_TEXT = 16
@@ -54,8 +54,7 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     unique = tested.where("not may_repeat").select(
         "id", "digest", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     suspects = tested.where("may_repeat").select("id", "digest")
-    groups = suspects.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    grouped = suspects.join(groups, "digest").select("id", "digest", "keep_id", "group_size")
+    grouped = with_group(suspects, "digest", "id").withColumnRenamed("first_id", "keep_id")
     return unique.unionByName(grouped).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.components import connected_components
-from loanrisk.llm.tables import stored
+from loanrisk.llm.tables import stored, with_group
 from loanrisk.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -263,9 +263,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, mi
         raise ValueError(f"signatures find pairs of {MIN_PERCENT} % similarity or more")
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(_signatures(texts, shingle_words), "signatures")
-    same = signed.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    classes = stored(signed.join(same, "set_hash", "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"), "tokens"), "set_classes")
+    equal = with_group(signed.where("n_shingles > 0"), "set_hash", "doc_id").select("doc_id", "n_shingles", "first_id", "tokens")
+    empty = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("first_id"), "tokens")
+    classes = stored(equal.union(empty), "set_classes")
     firsts = classes.where("doc_id = first_id and n_shingles > 0")
     families = (_families(firsts).withColumnRenamed("id", "doc_id")
                 .join(firsts.select("doc_id", "n_shingles").distinct(), "doc_id"))

@@ -31,3 +31,15 @@ def shuffle_partitions(df: DataFrame) -> int:
 def id_remainder(doc_id: Column, modulus: int) -> Column:
     """A stable split of documents: CRC-32 of the id's decimal text, modulo ``modulus``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % modulus
+
+
+def with_group(rows: DataFrame, key: str, id_col: str, parts: int = 64) -> DataFrame:
+    """Add ``first_id`` and ``group_size``, the smallest id and the number of rows with the same ``key``.
+
+    Groups are summed and joined in ``parts`` parts each, so that a group with a large
+    share of all rows is spread over that many tasks.
+    """
+    parted = rows.withColumn("part", F.pmod(F.xxhash64(id_col, F.lit(3)), F.lit(parts)).cast("int"))
+    sums = parted.groupBy(key, "part").agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("group_size"))
+    totals = sums.groupBy(key).agg(F.min("first_id").alias("first_id"), F.sum("group_size").alias("group_size"))
+    return parted.join(sums.select(key, "part").join(totals, key), [key, "part"]).drop("part")
