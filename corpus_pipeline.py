@@ -17,7 +17,7 @@ from loanrisk.llm.mixing import mix_sources
 from loanrisk.llm.near_duplicates import near_duplicates
 from loanrisk.llm.packing import pack_documents
 from loanrisk.llm.quality import drop_poor_documents
-from loanrisk.llm.tables import stored
+from loanrisk.llm.tables import stored, without_listed
 from loanrisk.sources.tables import read_table
 
 
@@ -28,12 +28,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_listed(docs, "doc_id", stored(exact_duplicates(docs).where("not kept").select("doc_id"), "copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_listed(docs, "doc_id", stored(near_duplicates(docs).where("not kept").select("doc_id"), "near_copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

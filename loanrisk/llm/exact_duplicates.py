@@ -16,11 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm.tables import WHITE_SPACE, stored, with_group
+from loanrisk.llm.tables import MAX_FILTER_WORDS, WHITE_SPACE, stored, with_group
 from loanrisk.sources.tables import read_table
 
 BITS_PER_TEXT = 16
-MAX_FILTER_WORDS = 1 << 20
 
 
 def _repeated_bits(digests: DataFrame, words: int) -> DataFrame:

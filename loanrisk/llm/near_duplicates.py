@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.components import connected_components
-from loanrisk.llm.tables import stored, with_group
+from loanrisk.llm.tables import may_be_listed, stored, with_group
 from loanrisk.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -245,7 +245,8 @@ def _exact_links(texts: DataFrame, families: DataFrame, words: int, min_percent:
             if high:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(high)), pa.array(np.concatenate(low))], names=["a", "b"])
 
-    return (texts.join(members, "doc_id").select("pair", "doc_id", "text")
+    likely = may_be_listed(texts, "doc_id", families.select("doc_id")).where("may_match")
+    return (likely.join(members, "doc_id").select("pair", "doc_id", "text")
             .repartition("pair").sortWithinPartitions("pair", "doc_id").mapInArrow(link, "a long, b long"))
 
 

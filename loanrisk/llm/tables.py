@@ -10,6 +10,8 @@ from loanrisk.session import new_output_dir
 # Space and the control characters tab to carriage return; ``bytes.split()`` splits at the same ones.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+# Bloom filters are cut to this many 64-bit words, as every executor gets a copy.
+MAX_FILTER_WORDS = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -43,3 +45,33 @@ def with_group(rows: DataFrame, key: str, id_col: str, parts: int = 64) -> DataF
     sums = parted.groupBy(key, "part").agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("group_size"))
     totals = sums.groupBy(key).agg(F.min("first_id").alias("first_id"), F.sum("group_size").alias("group_size"))
     return parted.join(sums.select(key, "part").join(totals, key), [key, "part"]).drop("part")
+
+
+def may_be_listed(rows: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
+    """Add ``may_match``: false only for rows whose id is certainly not in ``listed`` (a stored table with that column).
+
+    The ids are sent to every task as a Bloom filter of at most ``MAX_FILTER_WORDS`` words,
+    so that wide rows need not be shuffled only to find no match.  A filter that is too
+    full lets more rows through.
+    """
+    words = min(MAX_FILTER_WORDS, 1 + listed.count() // 4)
+
+    def bits(column: Column) -> tuple[Column, Column]:
+        mixed = F.xxhash64(column, F.lit(11))
+        first, second = mixed.bitwiseAND(63).cast("int"), F.shiftright(mixed, 6).bitwiseAND(63).cast("int")
+        one = F.lit(1).cast("long")
+        return F.shiftrightunsigned(mixed, 12) % words, F.call_function("shiftleft", one, first).bitwiseOR(
+            F.call_function("shiftleft", one, second))
+
+    word, own = bits(F.col(id_col))
+    table = listed.select(word.alias("_word"), own.alias("_own")).groupBy("_word").agg(F.bit_or("_own").alias("_bits"))
+    return (rows.withColumn("_word", word).join(F.broadcast(table), "_word", "left")
+            .withColumn("may_match", F.coalesce(F.col("_bits").bitwiseAND(own) == own, F.lit(False)))
+            .select(*[rows[c] for c in rows.columns], "may_match"))
+
+
+def without_listed(rows: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
+    """The rows whose id is not in ``listed`` (a stored table with that column); only possible matches are shuffled."""
+    tested = may_be_listed(rows, id_col, listed)
+    return tested.where("not may_match").drop("may_match").unionByName(
+        tested.where("may_match").drop("may_match").join(listed, id_col, "left_anti"))
