@@ -30,7 +30,7 @@ END_OF_TEXT = 1
 UNIT = 8
 # A pattern must promise at least this share of a sequence to join the program.
 TOLERANCE = 1e-4
-CACHED_WORDS = 800_000
+CACHED_WORDS = 300_000
 PUNCTUATION = b".,;:!?|%&*$#()"
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
