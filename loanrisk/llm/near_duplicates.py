@@ -39,7 +39,7 @@ MIN_EQUAL_TOKENS = 82
 MAX_UNEQUAL_BITS = 28
 # Shingles of one family compared in one task.
 BLOCK_SHINGLES = 4_000_000
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -174,13 +173,11 @@ def drop_poor_documents(documents: DataFrame, labels: DataFrame, id_col: str = "
     texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     model = learn_quality(document_statistics(texts), labels, F.lit(True), id_col, label_col)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                statistics = np.array([text_statistics(t.as_py()) for t in batch.column(text_col)])
-                yield batch.filter(pa.array(model.score(statistics) >= 0.5))
+    @F.pandas_udf("boolean")
+    def is_good(batch: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([text_statistics(t) for t in batch], float).reshape(-1, _D)) >= 0.5)
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(is_good(F.col(text_col)))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
