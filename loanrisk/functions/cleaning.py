@@ -19,7 +19,7 @@ def _col(c) -> Column:
 
 def number_from_text(c, strip_percent: bool = True) -> Column:
     """Trimmed text read as a number; one trailing '%' removed; unreadable -> null."""
-    text = F.trim(_col(c))
+    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
     if strip_percent:
         text = F.regexp_replace(text, "%$", "")
     valid = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")

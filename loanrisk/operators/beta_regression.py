@@ -25,6 +25,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .partial_sums import NotConvergedError
+
 from ..session import materialize
 
 # Executors run this module's functions inside mapInPandas; ship them by value so the
@@ -164,4 +166,6 @@ def fit_beta_regression(design: DataFrame, cols, label: str = "y", max_iter: int
         if change < tol:
             converged = True
             break
+    if not converged:
+        raise NotConvergedError(f"the beta regression did not converge in {max_iter} passes")
     return BetaFit(terms=list(cols), beta=beta, phi=phi, loglik=ll, iterations=it, converged=converged)

@@ -287,7 +287,7 @@ def _edge_table(spark: SparkSession, ranges: dict, n_edges: int, equal_pad: floa
 
 def psi(df: DataFrame, group: str, split_col: str = "split", score: str = "score", n_bins: int = 10,
         floor: float = 1e-4, base: str = "train", compare: str = "test") -> DataFrame:
-    """Population stability index of ``compare`` against ``base`` per ``group``.
+    """Population stability index of ``compare`` against ``base`` per ``group`` that has scores in both.
 
     Bins are right-closed over numpy.linspace(pooled min, pooled max, n_bins + 1);
     values equal to the pooled minimum fall in no bin and leave both denominators;
@@ -296,7 +296,8 @@ def psi(df: DataFrame, group: str, split_col: str = "split", score: str = "score
     spark = df.sparkSession
     both = df.filter(F.col(split_col).isin(base, compare) & F.col(score).isNotNull())
     ranges = {r[group]: (float(r["mn"]), float(r["mx"])) for r in both.groupBy(group).agg(
-        F.min(score).alias("mn"), F.max(score).alias("mx")).collect()}
+        F.min(score).alias("mn"), F.max(score).alias("mx"), F.count_distinct(split_col).alias("splits")).collect()
+        if r["splits"] == 2}
     rows = _edge_table(spark, ranges, n_bins + 1, None)
     if not rows:
         return spark.createDataFrame([], f"{group} string, psi double")

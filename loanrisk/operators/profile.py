@@ -54,12 +54,15 @@ def missing_share(df: DataFrame, threshold: float = 0.6) -> DataFrame:
     return prof.select("column_name", share.alias("missing_share"), (share > threshold).alias("dropped"))
 
 
-def _long_values(df: DataFrame, columns) -> DataFrame:
-    """(column_name, num, txt) rows of the non-missing values of ``columns``."""
+def _long_values(df: DataFrame, columns, whole_as_text: bool = False) -> DataFrame:
+    """(column_name, num, txt) rows of the non-missing values of ``columns``.
+
+    ``whole_as_text`` keeps whole numbers and decimals apart that are equal as doubles.
+    """
     structs = []
     for c in columns:
         dtype = df.schema[c].dataType
-        if isinstance(dtype, NUMERIC):
+        if isinstance(dtype, (T.DoubleType, T.FloatType) if whole_as_text else NUMERIC):
             num, txt = F.col(c).cast("double"), F.lit(None).cast("string")
         elif isinstance(dtype, T.StringType):
             num, txt = F.lit(None).cast("double"), F.col(c)
@@ -77,7 +80,8 @@ def value_counts(df: DataFrame, columns) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns) -> DataFrame:
     """Exact number of distinct non-missing values per column (0 for an all-missing column)."""
-    counts = value_counts(df, columns).groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+    counts = (_long_values(df, columns, whole_as_text=True).distinct()
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return names.join(counts, "column_name", "left").fillna(0, ["n_distinct"])
 

@@ -25,6 +25,7 @@ def moments(df: DataFrame, cols) -> tuple[float, np.ndarray, np.ndarray]:
     """n, column sums and the cross-product matrix of ``cols`` in one aggregation."""
     p = len(cols)
     aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(F.col(c)).alias(f"s{i}") for i, c in enumerate(cols)]
+    aggs += [F.struct(F.min(c).alias("least"), F.max(c).alias("most")).alias(f"r{i}") for i, c in enumerate(cols)]
     aggs += [F.sum(F.col(a) * F.col(b)).alias(f"x{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if j >= i]
     row = df.agg(*aggs).first()
     n = float(row["n"])
@@ -33,6 +34,10 @@ def moments(df: DataFrame, cols) -> tuple[float, np.ndarray, np.ndarray]:
     for i in range(p):
         for j in range(i, p):
             xx[i, j] = xx[j, i] = float(row[f"x{i}_{j}"] or 0.0)
+    for i in range(p):  # rounding in long sums must not give a constant column a variance
+        least, most = row[f"r{i}"]
+        if least is not None and least == most:
+            s[i], xx[i, i] = n * float(least), n * float(least) ** 2
     return n, s, xx
 
 

@@ -25,7 +25,6 @@ from .models import C_GRID
 log = logging.getLogger(__name__)
 
 DERIVED_FEATURES = ("inst_to_inc_ratio", "dti_x_fico_risk", "credit_hunger_index", "acc_util_ratio")
-MAX_TEXT_LEVELS = 10_000
 
 
 def prepared_features(spark: SparkSession, tables: str) -> tuple[DataFrame, list[str]]:
@@ -49,7 +48,7 @@ def fit_woe_bins(train: DataFrame, features, label: str = "bad") -> tuple[Scorec
             for f in features]
     binned = W.assign_bins(train, Scorecard(0.0, tuple(bins)), extra=[label])
     table = materialize(W.smoothed_woe(W.bin_counts(binned, label)))
-    rows = table.select("feature", "bin", "woe").limit(MAX_TEXT_LEVELS * len(features) + 1).collect()
+    rows = table.select("feature", "bin", "woe").collect()
     woe: dict = {}
     for r in rows:
         woe.setdefault(r["feature"], {})[r["bin"]] = float(r["woe"])

@@ -101,6 +101,8 @@ def feature_diagnostics(spark: SparkSession, tables: str, features=DIAGNOSTIC_FE
         std = r["std_pop"]
         rows.append((r["feature"], n, r["min"], r["max"], std, (std == 0.0) if std is not None else None,
                      corr if corr == corr else None, p))
+    found = {r[0] for r in rows}
+    rows += [(f, 0, None, None, None, None, None, None) for f in features if f not in found]
     return spark.createDataFrame(rows, "feature string, n bigint, min double, max double, std_pop double, "
                                        "zero_variance boolean, r double, p_value double")
 

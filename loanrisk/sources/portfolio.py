@@ -24,12 +24,11 @@ PD_BOUNDS = (1e-6, 1 - 1e-6)
 
 
 def find_column(df: DataFrame, *aliases: str) -> str | None:
-    """The first column matching an alias: an exact name first, then trimmed and lower-cased."""
+    """The column of the first alias present: by its exact name, else trimmed and lower-cased."""
+    normal = {c.strip().lower(): c for c in reversed(df.columns)}
     for alias in aliases:
         if alias in df.columns:
             return alias
-    normal = {c.strip().lower(): c for c in reversed(df.columns)}
-    for alias in aliases:
         if alias.strip().lower() in normal:
             return normal[alias.strip().lower()]
     return None

@@ -83,7 +83,7 @@ def read_loan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAN_TA
     takes only one null token), leading spaces are kept, then each column is cast
     leniently (unreadable numbers become null).  Fails when a required column is absent.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True).csv(path)
     require_columns(raw, required, f"loan tape {path}")
     present = set(raw.columns)
     cols = []
