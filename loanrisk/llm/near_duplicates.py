@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.components import connected_components
-from loanrisk.llm.tables import may_be_listed, stored, with_group
+from loanrisk.llm.tables import may_be_listed, release_memory, stored, with_group
 from loanrisk.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -93,6 +93,8 @@ def _signatures(texts: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.binary())],
                 names=["doc_id", "n_shingles", "set_hash", "tokens"])
+        _word_hashes.cache_clear()
+        release_memory()
 
     return texts.mapInArrow(sign, "doc_id long, n_shingles long, set_hash binary, tokens binary")
 
@@ -157,6 +159,7 @@ def _compare_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             low.append(ids[start + labels[tied]])
         if high:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(high)), pa.array(np.concatenate(low))], names=["a", "b"])
+    release_memory()
 
 
 def _families(signed: DataFrame) -> DataFrame:
@@ -244,6 +247,8 @@ def _exact_links(texts: DataFrame, families: DataFrame, words: int, min_percent:
                 low.append(ids[start + labels[tied]])
             if high:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(high)), pa.array(np.concatenate(low))], names=["a", "b"])
+        _word_hashes.cache_clear()
+        release_memory()
 
     likely = may_be_listed(texts, "doc_id", families.select("doc_id")).where("may_match")
     return (likely.join(members, "doc_id").select("pair", "doc_id", "text")

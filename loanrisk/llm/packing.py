@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanrisk.llm.tables import shuffle_partitions, stored
+from loanrisk.llm.tables import release_memory, shuffle_partitions, stored
 from loanrisk.sources.tables import read_table
 
 SEQUENCE_LENGTH = 2048
@@ -85,6 +85,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, length: int = SEQUE
                     piece = ids[4 * start:4 * (start + length)]
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), total))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        release_memory()
 
     return documents.mapInPandas(cut, PIECES)
 

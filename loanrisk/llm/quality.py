@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm.tables import id_remainder, stored
+from loanrisk.llm.tables import id_remainder, release_memory, stored
 from loanrisk.sources.tables import read_table
 
 # So many ordinary words are thought added to each text, which keeps the shares of short texts from extremes.
@@ -73,6 +73,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "statistics": [text_statistics(t) for t in batch["text"]]})
+        release_memory()
 
     return documents.mapInPandas(measure, "doc_id long, statistics array<double>")
 
