@@ -180,9 +180,11 @@ def scorecard_scoring_run(spark: SparkSession, tables: str, output: str | None =
 
 
 def decide_applications(apps: DataFrame, card: Scorecard, grade_lgd: DataFrame,
-                        policy: S.DecisionPolicy | None = None) -> DataFrame:
+                        policy: S.DecisionPolicy | None = None, keep=()) -> DataFrame:
     """PD, score, band, decision, grade LGD, capital, EL and flags of each application (a projection).
 
+    Columns of ``apps`` named in ``keep`` stay too.
+
     The grade LGD table has one row per grade, so it is compiled into a literal
     lookup by the caller-side collect in :func:`grade_lgd_map`.
     """
@@ -199,7 +201,7 @@ def decide_applications(apps: DataFrame, card: Scorecard, grade_lgd: DataFrame,
     })
     df = with_capital(df, "pd", "lgd", "ead")
     df = df.withColumn("el", F.col("pd") * F.col("lgd") * F.col("ead"))
-    return df.select("application_id", "pd", "score", "risk_band", "decision", "lgd", "rwa", "el",
+    return df.select("application_id", *keep, "pd", "score", "risk_band", "decision", "lgd", "rwa", "el",
                      (F.col("pd") > 0.10).alias("pd_above_10"), (F.col("pd") > 0.20).alias("pd_above_20"),
                      (F.col("el") > 0.05 * F.col("loan_amnt")).alias("el_above_5pct"))
 
