@@ -20,31 +20,31 @@ def seeded_hash(key: str, seed: int, salt: str = "") -> Column:
 
 
 def _positions(df: DataFrame, key: str, strata, seed: int, salt: str) -> DataFrame:
-    ranked = df.withColumn("_h", seeded_hash(key, seed, salt))
+    """``key``, the strata and each row's place ``_pos``; no other column is stored or ranked."""
+    ranked = df.select(key, *strata, seeded_hash(key, seed, salt).alias("_h"))
     return cumulative_sums(ranked, list(strata), "_h", [], tiebreak=[key], index_col="_pos")
 
 
 def stratified_split(df: DataFrame, label: str = "bad", key: str = "id", test_share: float = 0.2,
                      seed: int = 42) -> DataFrame:
-    """Add ``split`` ('train' / 'test'); each class sends round(share x class size) loans to test."""
+    """Add ``split`` ('train' / 'test'); each class sends round(share x class size) loans to test.  Keys must be unique."""
     pos = _positions(df, key, [label], seed, "")
-    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
-    out = pos.join(F.broadcast(sizes), label)
+    sizes = pos.groupBy(label).agg(F.count(F.lit(1)).alias("_n"))
     k = F.floor(F.col("_n") * test_share + 0.5)
-    return out.withColumn("split", F.when(F.col("_pos") <= k, "test").otherwise("train")).drop("_h", "_pos", "_n")
+    members = pos.join(F.broadcast(sizes), label).select(key, F.when(F.col("_pos") <= k, "test").otherwise("train").alias("split"))
+    return df.join(members, key)
 
 
 def random_split(df: DataFrame, key: str = "id", test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Add ``split``; exactly ceil(share x n) loans go to test."""
-    pos = _positions(df.withColumn("_k", F.lit(1)), key, ["_k"], seed, "")
-    n = df.groupBy(F.lit(1).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    out = pos.join(F.broadcast(n), "_k")
-    return out.withColumn("split", F.when(F.col("_pos") <= F.ceil(F.col("_n") * test_share), "test")
-                          .otherwise("train")).drop("_h", "_pos", "_n", "_k")
+    """Add ``split``; exactly ceil(share x n) loans go to test.  Keys must be unique."""
+    pos = _positions(df.select(key, F.lit(1).alias("_k")), key, ["_k"], seed, "")
+    n = pos.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    in_test = F.col("_pos") <= F.ceil(F.col("_n") * test_share)
+    return df.join(pos.join(F.broadcast(n), "_k").select(key, F.when(in_test, "test").otherwise("train").alias("split")), key)
 
 
 def stratified_folds(df: DataFrame, label: str = "bad", key: str = "id", n_folds: int = 5,
                      seed: int = 42) -> DataFrame:
-    """Add ``fold`` in 0..n_folds-1; fold sizes within each class differ by at most one."""
+    """Add ``fold`` in 0..n_folds-1; fold sizes within each class differ by at most one.  Keys must be unique."""
     pos = _positions(df, key, [label], seed, "fold:")
-    return pos.withColumn("fold", F.pmod(F.col("_pos") - 1, F.lit(n_folds)).cast("int")).drop("_h", "_pos")
+    return df.join(pos.select(key, F.pmod(F.col("_pos") - 1, F.lit(n_folds)).cast("int").alias("fold")), key)
