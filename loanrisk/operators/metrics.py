@@ -192,7 +192,7 @@ def operating_threshold(df: DataFrame, keys, target: float = RECALL_TARGET, **kw
 def optimal_threshold(df: DataFrame, keys, thresholds=None, score: str = "p_good", positive: str = "is_good") -> DataFrame:
     """Thresholds on P(good) maximising good-class F1 and accuracy (predict good when p > t)."""
     if thresholds is None:
-        thresholds = [round(0.10 + 0.05 * i, 2) for i in range(16)]
+        thresholds = np.arange(0.1, 0.9, 0.05).tolist()  # floating steps: the second is 0.15000000000000002
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, t in enumerate(thresholds):
         pred = F.col(score) > F.lit(float(t))

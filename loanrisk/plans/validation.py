@@ -267,7 +267,7 @@ o AS (SELECT *, row_number() OVER (PARTITION BY model ORDER BY (recall_bad >= 0.
 SELECT model, threshold, recall_bad, precision_bad, f1_bad, tp, fn, fp FROM o WHERE rk = 1"""
 
 OPTIMAL_THRESHOLD_SQL = f"""WITH {_SCORES},
-t AS (SELECT round(0.10 + 0.05 * i, 2) AS th FROM range(16) r(i)),
+t AS (SELECT 0.1::DOUBLE + i * (0.1::DOUBLE + 0.05::DOUBLE - 0.1::DOUBLE) AS th FROM range(16) r(i)),
 c AS (SELECT s.model, t.th, count(*) AS n,
              count(*) FILTER (WHERE 1 - pd > t.th AND is_bad = 0) AS tp, count(*) FILTER (WHERE 1 - pd > t.th AND is_bad = 1) AS fp,
              count(*) FILTER (WHERE 1 - pd <= t.th AND is_bad = 0) AS fn, count(*) FILTER (WHERE 1 - pd <= t.th AND is_bad = 1) AS tn
