@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import logistic as L
 from ..operators import metrics as M
+from ..operators.partial_sums import logistic_newton_grid
 from ..session import materialize
 from ..sources.loans import latest_scores
 from ..sources.tables import read_table
@@ -60,15 +61,18 @@ def compressed_folds(rows: DataFrame, feats) -> tuple[DataFrame, list]:
     return comp, folds
 
 
-def cross_validated_fits(comp: DataFrame, feats, grid, folds) -> tuple[L.LogisticFit, dict]:
-    """Fit every (C, held-out fold) model in shared Newton passes; fit ids are 'i:f'.
+def cross_validated_fits(comp: DataFrame, feats, grid, folds) -> dict:
+    """Coefficients of every (C, held-out fold) model under ids 'i:f', from shared Newton passes.
 
-    ``comp`` is the output of :func:`compressed_folds`.
+    ``comp`` is the output of :func:`compressed_folds`; its rows are kept in memory during the
+    fits, and each enters every fit but those that hold its fold out.
     """
-    fits = {f"{i}:{f}": c for i, c in enumerate(grid) for f in folds}
-    ids = F.array(*[F.lit(k) for k in fits])
-    exploded = comp.withColumn("_fit", F.explode(F.filter(ids, lambda k: F.split(k, ":")[1].cast("int") != F.col("fold"))))
-    return L.fit_many(exploded, feats, fits), fits
+    comp = comp.persist()
+    try:
+        return logistic_newton_grid(comp, feats, None, {f"{i}:{f}": (c, f) for i, c in enumerate(grid) for f in folds},
+                                    fold_col="fold", weights=("_pos", "_neg"))
+    finally:
+        comp.unpersist()
 
 
 def out_of_fold_pd(spark: SparkSession, tables: str, c: float = 1.0) -> DataFrame:
@@ -76,8 +80,8 @@ def out_of_fold_pd(spark: SparkSession, tables: str, c: float = 1.0) -> DataFram
     design, feats, _ = _design(spark, tables)
     rows = _fold_rows(spark, tables, design)
     comp, folds = compressed_folds(rows, feats)
-    fit, fits = cross_validated_fits(comp, feats, [c], folds)
-    beta = F.create_map(*[v for f in folds for v in (F.lit(f), F.array(*[F.lit(float(b)) for b in fit.coefficients[f"0:{f}"]]))])
+    fits = cross_validated_fits(comp, feats, [c], folds)
+    beta = F.create_map(*[v for f in folds for v in (F.lit(f), F.array(*[F.lit(float(b)) for b in fits[f"0:{f}"]]))])
     z = L._linear(F.element_at(beta, F.col("fold")), feats)
     return rows.select("id", F.col("fold").cast("int"), (1.0 / (1.0 + F.exp(-z))).alias("p_good"))
 
@@ -91,9 +95,9 @@ def tune_regularization(spark: SparkSession, tables: str, grid=C_GRID) -> DataFr
     design, feats, _ = _design(spark, tables)
     rows = _fold_rows(spark, tables, design)
     comp, folds = compressed_folds(rows, feats)
-    fit, fits = cross_validated_fits(comp, feats, grid, folds)
+    fits = cross_validated_fits(comp, feats, grid, folds)
     held = F.array(*[F.lit(f"{i}") for i in range(len(grid))])
-    beta = F.create_map(*[v for k in fits for v in (F.lit(k), F.array(*[F.lit(float(b)) for b in fit.coefficients[k]]))])
+    beta = F.create_map(*[v for k in fits for v in (F.lit(k), F.array(*[F.lit(float(b)) for b in fits[k]]))])
     scored = comp.withColumn("_ci", F.explode(held)).withColumn("_k", F.concat("_ci", F.lit(":"), F.col("fold").cast("string")))
     scored = scored.select("_ci", "fold", (-L._linear(F.element_at(beta, F.col("_k")), feats)).alias("_risk"),
                            F.col("_neg").alias("n_bad"), F.col("_pos").alias("n_good"))

@@ -95,6 +95,25 @@ def test_tune_regularization_choice(spark, sf001):
         assert r.stability_score == pytest.approx(r.mean_gini - r.std_gini)
 
 
+def test_tuned_gini_matches_plain_fits(spark, sf001):
+    design, feats, _ = models._design(spark, sf001)
+    rows = models._fold_rows(spark, sf001, design).toPandas()
+    x, good = np.column_stack([np.ones(len(rows)), rows[feats]]), rows["good_bad"].to_numpy(float)
+    ginis = []
+    for fold in sorted(rows["fold"].unique()):
+        held = (rows["fold"] == fold).to_numpy()
+        penalty, beta = np.diag([0.0] + [1 / 0.5] * len(feats)), np.zeros(len(feats) + 1)
+        for _ in range(50):
+            p = 1 / (1 + np.exp(-x[~held] @ beta))
+            beta += np.linalg.solve((x[~held] * (p * (1 - p))[:, None]).T @ x[~held] + penalty, x[~held].T @ (good[~held] - p) - penalty @ beta)
+        score = (x[held] @ beta).round(12)
+        gap = score[good[held] == 1][:, None] - score[good[held] == 0][None]
+        ginis.append(2 * ((gap > 0).mean() + (gap == 0).mean() / 2) - 1)
+    found = models.tune_regularization(spark, sf001, grid=(0.5,)).first()
+    assert found.mean_gini == pytest.approx(np.mean(ginis), abs=1e-6)
+    assert found.std_gini == pytest.approx(np.std(ginis), abs=1e-6)
+
+
 def brute_tree(x, y, max_leaves=8, max_depth=6):
     m = ~np.isnan(x)
     x, y = x[m], y[m]
