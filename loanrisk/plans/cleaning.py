@@ -11,7 +11,7 @@ from ..functions import cleaning as C
 from ..functions.labels import WIDE_BAD_EXTRA, bad_flag
 from ..session import new_output_dir
 from ..sources.loans import current_loans
-from ..sources.tables import read_loan_tape, require_columns, table_path
+from ..sources.tables import read_loan_csv, read_loan_tape, require_columns, table_path
 from .common import BAD_SQL, CURRENT_LOANS_SQL, loans
 
 # The 22 application-time (origination) features.
@@ -51,6 +51,13 @@ REFERENCE_DATE = dt.date(2017, 12, 1)
 AS_OF = dt.date(2026, 1, 1)
 
 
+def csv_tape_import(spark: SparkSession, csv: str, output: str | None = None) -> DataFrame:
+    """Read a lender's CSV tape into the declared columns and types, write it and return the written tape."""
+    target = output or new_output_dir(spark, "imported_tape")
+    read_loan_csv(spark, csv).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def default_flag(spark: SparkSession, tables: str) -> DataFrame:
     """Narrow and wide default labels of every current loan."""
     df = loans(spark, tables)

@@ -71,24 +71,34 @@ def read_loan_tape(spark: SparkSession, path: str, required=REQUIRED_LOAN_COLUMN
     ])
 
 
-# Text tokens that mean "missing" in delivered CSV tapes; "NONE" (a home-ownership level) is not one.
-CSV_NULL_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "null", "NULL", "<NA>", "#N/A")
+# Fields of delivered CSV tapes that mean "missing"; "NONE" (a home-ownership level) is not one.
+CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                   "NULL", "NaN", "None", "n/a", "nan", "null")
+# Other headers of a column, used when its own name is absent.
+CSV_ALIASES = {"loan_status": ("status",)}
 
 
 def read_loan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAN_TAPE_SCHEMA,
                   null_tokens=CSV_NULL_TOKENS, required=REQUIRED_LOAN_COLUMNS) -> DataFrame:
     """Read a CSV loan tape with a header into the declared schema.
 
-    Every column is read as text first; the listed tokens become null (a CSV reader
-    takes only one null token), leading spaces are kept, then each column is cast
-    leniently (unreadable numbers become null).  Fails when a required column is absent.
+    Columns are found by header, trimmed and without regard to case, in any order.  Text may
+    hold quotes (doubled), commas and line breaks, so each file is read by one task: deliver
+    large tapes as several files.  A field that is exactly one of ``null_tokens`` is null;
+    unreadable numbers are null too.  Fails when a required column is absent.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True).csv(path)
+    positions = {}
+    for k, header in enumerate(raw.columns):
+        positions.setdefault(header.strip().lower(), f"c{k}")
+    raw = raw.toDF(*[f"c{k}" for k in range(len(raw.columns))])
+    found = {f.name: positions[name] for f in schema.fields
+             for name in reversed((f.name, *CSV_ALIASES.get(f.name, ()))) if name in positions}
+    raw = raw.withColumnsRenamed({column: name for name, column in found.items()})
     require_columns(raw, required, f"loan tape {path}")
-    present = set(raw.columns)
     cols = []
     for f in schema.fields:
-        if f.name not in present:
+        if f.name not in found:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
         text = F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name))

@@ -11,7 +11,7 @@ from loanrisk.operators.profile import distinct_counts
 from loanrisk.operators.selection import moments, pearson_matrix
 from loanrisk.plans import pipelines, woe_jobs
 from loanrisk.sources.portfolio import find_column
-from loanrisk.sources.tables import read_loan_csv
+from loanrisk.sources.tables import MissingColumnError, read_loan_csv
 
 
 def test_constant_columns_have_no_correlation(spark):
@@ -68,3 +68,15 @@ def test_csv_text_with_quotes_and_line_breaks(spark, tmp_path):
     (tmp_path / "tape.csv").write_text(f'{columns}\n1,2,2024-01-01,2024-01-02,Current,5, 36 months,1%,1 year,Jan-20,Jan-90,"{note}"\n')
     row = read_loan_csv(spark, str(tmp_path / "tape.csv")).collect()
     assert len(row) == 1 and row[0]["borrower_note"] == note.replace('""', '"') and row[0]["term"] == " 36 months"
+
+
+def test_csv_headers_by_alias_and_without_case(spark, tmp_path):
+    columns = "member_id, ID ,snapshot_at,received_at, Status,loan_amnt,term,revol_util,emp_length,issue_d,earliest_cr_line"
+    row = "2,1,2024-01-01,2024-01-02,Current,5, 36 months,n/a,#N/A N/A,Jan-20,Jan-90"
+    (tmp_path / "tape.csv").write_text(f"{columns}\n{row}\n")
+    found = read_loan_csv(spark, str(tmp_path / "tape.csv")).first()
+    assert (found["id"], found["member_id"], found["loan_status"], found["term"]) == (1, 2, "Current", " 36 months")
+    assert found["revol_util"] is None and found["emp_length"] is None
+    (tmp_path / "none.csv").write_text(f"{columns.replace('Status', 'state')}\n{row}\n")
+    with pytest.raises(MissingColumnError):
+        read_loan_csv(spark, str(tmp_path / "none.csv"))
