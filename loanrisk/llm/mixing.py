@@ -50,7 +50,10 @@ def water_filling(source_sizes: DataFrame, weights: Sequence[float] = WEIGHTS, m
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = WEIGHTS, max_epochs: int = MAX_EPOCHS,
                 seed: int = SEED, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: id, ``source``, ``size`` in words, X
+    """One row per document: id, ``source``, ``size`` in words, ``source_size``, ``target``, ``taken`` words and ``times``.
+
+    ``target`` is what the mix takes of the document's source, ``taken`` what it takes of the
+    document, repeats counted, and ``times`` how often a mix of whole documents repeats it.
 
     A null or empty text has size 0 and is taken as often as its source's whole
     repetitions say; documents without a source form a source of their own, the last.
