@@ -209,5 +209,5 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [(1, "LICENSE", mit), (2, "a/b.txt", "text"), (3, "a/c/COPYING", gpl), (4, "a/c/d/e.txt", None), (5, None, "x"),
              (6, "a/c/f.txt", f"text\nLicensed under the Apache License, Version 2.0.\n{'long ' * 20_000}")]
     found = {r["doc_id"]: (r["licence"], r["inherited_from"])
-             for r in scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string"), min_cosine=0.3).collect()}
+             for r in scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert found == {1: ("MIT", None), 2: ("MIT", ""), 3: ("GPL-3.0", None), 4: ("GPL-3.0", "a/c"), 5: (None, None), 6: ("Apache-2.0", None)}
