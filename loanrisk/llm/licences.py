@@ -1,8 +1,9 @@
 """Licences of files: statements matched to known texts by TF-IDF cosine, then inherited from parent folders.
 
-Lines are compared with short notices, headers and full texts of the known licences.
-Words are weighed by how few licences use them, so that names count and common phrases
-hardly do.  A file without a licence of its own takes that of the
+Sentences, whole header blocks and whole licence files are compared with short notices,
+headers and full texts of the known licences.  Words are weighed by how few licences use
+them, so that names count and common phrases hardly do.  SPDX identifiers and reserved
+rights are read by their form.  A file without a licence of its own takes that of the
 nearest folder above it that has a licence file.  All work is joins and grouping.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from math import log
 from pathlib import Path
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.tables import stored
@@ -76,9 +77,18 @@ HEADERS = {
 }
 FULL_TEXTS = Path(__file__).with_name("licence_texts")
 MIN_COSINE = 0.6
+RESERVED = "LicenseRef-All-Rights-Reserved"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 _SPEAKS_OF_LICENCE = r"(?i)\b(?:licen[cs]ed?|permission\s+is\s+hereby\s+granted|redistribution\s+and\s+use\s+in\s+source)\b"
+_ALL_RIGHTS_RESERVED = r"(?i)\ball\s+rights\s+(?:are\s+)?reserved\b"
+_SPDX_PART = r"[A-Za-z0-9.+():-]*[A-Za-z0-9+)]"
+_SPDX = rf"SPDX-License-Identifier:[ \t]*({_SPDX_PART}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_PART})*)"
+_BETWEEN_BLOCKS = r"\n[ \t\r]*\n"
+# A number after a full stop belongs to it, as in "v. 2.0".
+_BETWEEN_SENTENCES = r"(?<=[.!?])\s++(?![0-9])"
 _TERM = r"[a-z]+(?:-[a-z]+)*|[0-9]+(?:\.[0-9]+)?"
+# What tells a file's licence, weakest first: the widest statement that matches counts.
+_RESERVED, _SENTENCE, _BLOCK, _FILE, _IDENTIFIER = range(5)
 
 
 def known_licences() -> dict[str, list[str]]:
@@ -135,12 +145,27 @@ def match_statements(statements: DataFrame, known: Mapping[str, Sequence[str]] |
             .select("statement_id", "best.own_licence", "best.cosine"))
 
 
+def _statements(text: Column, is_licence_file: Column) -> Column:
+    """What a text says of licences: sentences, also those cut by the end of a line, whole blocks, and a licence file as a whole."""
+    def speaking(parts: Column, scope: int) -> Column:
+        return F.transform(F.filter(parts, lambda part: part.rlike(_SPEAKS_OF_LICENCE)),
+                           lambda part: F.struct(F.lit(scope).alias("scope"), part.alias("statement")))
+
+    blocks = F.filter(F.split(text, _BETWEEN_BLOCKS), lambda block: block.rlike(_SPEAKS_OF_LICENCE))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_SPEAKS_OF_LICENCE))
+    sentences = F.flatten(F.transform(F.concat(blocks, lines), lambda part: F.split(part, _BETWEEN_SENTENCES)))
+    whole = F.when(is_licence_file, F.array(text)).otherwise(F.array().cast("array<string>"))
+    found = F.concat(speaking(sentences, _SENTENCE), speaking(blocks, _BLOCK), speaking(whole, _FILE))
+    return F.when(text.rlike(_SPEAKS_OF_LICENCE), F.array_distinct(found))
+
+
 def scan_licences(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text",
                   known: Mapping[str, Sequence[str]] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
     """One row per file: id, path, ``own_licence`` with its ``cosine``, ``licence`` in force and the folder it is ``inherited_from``.
 
-    Paths are parted by ``/``.  A file may hold several statements; the closest counts, and of
-    equal ones the last by name.
+    Paths are parted by ``/``.  A file may hold several statements: an SPDX identifier counts
+    first and is given as written, then the widest match, then the closest, and of equal ones
+    the last by name.  A file that only reserves all rights has the licence ``RESERVED``.
     Null texts hold no statement; files without a path inherit nothing.
     ``licence`` is null where neither the file nor a folder above it has one.  Ids must be
     unique.  An empty table gives an empty result.
@@ -149,11 +174,17 @@ def scan_licences(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     is_licence_file = F.coalesce(F.element_at(F.split(F.col(path_col), "/"), -1).rlike(LICENCE_FILE), F.lit(False))
     found = stored(files.select(
         F.col(id_col).alias("id"), F.col(path_col).alias("path"), is_licence_file.alias("is_licence_file"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_SPEAKS_OF_LICENCE)).alias("statements")), "licence_lines")
-    said = found.select("id", F.explode(F.array_distinct("statements")).alias("statement"))
-    said = said.withColumn("statement_id", F.unhex(F.sha2(F.col("statement").cast("binary"), 256)))
+        F.when(text.contains("SPDX-License-Identifier:"), F.regexp_extract(text, _SPDX, 1)).alias("identifier"),
+        text.rlike(_ALL_RIGHTS_RESERVED).alias("reserved"), _statements(text, is_licence_file).alias("statements")), "licence_statements")
+    said = found.select("id", F.explode("statements").alias("said")).select(
+        "id", "said.scope", "said.statement", F.unhex(F.sha2(F.col("said.statement").cast("binary"), 256)).alias("statement_id"))
     matched = match_statements(said.select("statement_id", "statement").distinct(), known, min_cosine)
-    own = (said.join(matched, "statement_id").groupBy("id").agg(F.max(F.struct("cosine", "own_licence")).alias("best"))
+    by_form = [(F.col("identifier") != "", _IDENTIFIER, F.col("identifier")), (F.col("reserved"), _RESERVED, F.lit(RESERVED))]
+    all_found = said.join(matched, "statement_id").select("id", "scope", "cosine", "own_licence")
+    for condition, scope, licence in by_form:
+        all_found = all_found.unionByName(found.where(condition).select(
+            "id", F.lit(scope).alias("scope"), F.lit(1.0).alias("cosine"), licence.alias("own_licence")))
+    own = (all_found.groupBy("id").agg(F.max(F.struct("scope", "cosine", "own_licence")).alias("best"))
            .select("id", "best.own_licence", "best.cosine"))
     parts = F.split("path", "/")
     licensed = (found.select("id", "path", "is_licence_file").join(own, "id", "left")

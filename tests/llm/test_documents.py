@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from loanrisk.llm import near_duplicates as near
 from loanrisk.llm.components import connected_components
 from loanrisk.llm.exact_duplicates import exact_duplicates
 from loanrisk.llm.language_model import score_likelihood
-from loanrisk.llm.licences import scan_licences
+from loanrisk.llm.licences import HEADERS, RESERVED, known_licences, scan_licences
 from loanrisk.llm.mixing import mix_sources
 from loanrisk.llm.packing import cutting_patterns, pack_documents
 from loanrisk.llm.private_terms import private_spans, sanitised
@@ -211,3 +212,24 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     found = {r["doc_id"]: (r["licence"], r["inherited_from"])
              for r in scan_licences(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
     assert found == {1: ("MIT", None), 2: ("MIT", ""), 3: ("GPL-3.0", None), 4: ("GPL-3.0", "a/c"), 5: (None, None), 6: ("Apache-2.0", None)}
+
+
+def test_licences_of_short_notices_headers_and_whole_files(spark):
+    # Made-up files around the usual wordings of licences.
+    full = {licence: texts[-1] for licence, texts in known_licences().items()}
+    apache = "".join(f"# {line}\n" for line in textwrap.wrap(HEADERS["Apache-2.0"][0], 70))
+    files = {
+        "LICENSE": (full["GPL-3.0"], "GPL-3.0"), "notice.txt": ("Released under the MIT License.", "MIT"),
+        "more.txt": (f"Released under the MIT License. {'Then the text goes on about rivers and hills. ' * 50}", "MIT"),
+        "head.py": (f"# Copyright 2020 Some Authors\n#\n{apache}import os\n", "Apache-2.0"),
+        "bsd.c": ("Redistribution and use in source and binary forms, with or without modification, are permitted.", "BSD-3-Clause"),
+        "spdx.c": ("// SPDX-License-Identifier: MIT\nint x;", "MIT"),
+        "either.c": ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */", "MIT OR Apache-2.0"),
+        "closed.txt": ("Copyright 2020 Some Firm. All rights reserved.", RESERVED),
+        "other.txt": ("Every driver needs a license to drive.", None),
+        **{f"{licence}/LICENSE": (full[licence], licence) for licence in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "AGPL-3.0", "MPL-2.0")},
+    }
+    rows = spark.createDataFrame([(k, path, text) for k, (path, (text, _)) in enumerate(files.items())], "doc_id long, path string, text string")
+    found = {r["path"]: r for r in scan_licences(rows).collect()}
+    assert {path: r["own_licence"] for path, r in found.items()} == {path: licence for path, (_, licence) in files.items()}
+    assert {path for path, r in found.items() if r["inherited_from"] is not None} == {"other.txt"}
