@@ -3,8 +3,8 @@
 Every word of the training documents is counted.  The most frequent ones form the
 vocabulary of a small gated recurrent network; any other word costs the network's
 probability of a rare word times the word's own share among them, so that every text
-has a probability.  The network is trained on runs of words spread over all training
-documents: tasks train copies on their part and the copies are averaged, some rounds.
+has a probability.  The network is trained on every word of all training documents:
+tasks train copies on their part and the copies are averaged, some rounds.
 
 Frequent words' counts go to every executor (a bounded table); counts of the others are
 joined by word.
@@ -29,9 +29,6 @@ from loanrisk.sources.tables import read_table
 
 VOCABULARY = 2048
 SENT_WORDS = 200_000
-# One run of two windows is learnt from in each stretch of so many words of a training document.
-STRETCH = 800
-RUN = 2 * network.WINDOW
 ROUNDS = 2
 # Vocabulary places of any rarer word and of the end of a text; the end is counted like a word, which no word is.
 RARE, END = 0, 1
@@ -106,24 +103,17 @@ class Vocabulary:
 
 
 def _runs(texts: DataFrame, vocabulary) -> DataFrame:
-    """``run``: the tokens learnt from, with the one before them, from every stretch of every text."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``run``: all tokens of every text, after the one before them."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                places = vocabulary.value.network_tokens(vocabulary.value.encode(_words(text)))
-                tokens = np.concatenate([[END], places]).astype(np.int32)
-                for start in range(0, len(tokens) - 1, STRETCH):
-                    room = min(STRETCH, len(tokens) - 1 - start) - RUN
-                    offset = start + (xxhash.xxh3_64_intdigest(b"%d %d" % (int(doc_id or 0), start)) % (room + 1) if room > 0 else 0)
-                    runs.append(tokens[offset:offset + RUN + 1])
-            yield pd.DataFrame({"run": runs})
+            places = [vocabulary.value.network_tokens(vocabulary.value.encode(_words(text))) for text in batch["text"]]
+            yield pd.DataFrame({"run": [np.concatenate([[END], own]).astype(np.int32) for own in places]})
 
-    return texts.mapInPandas(cut, "run array<int>")
+    return texts.select("text").mapInPandas(encode, "run array<int>")
 
 
 def train_network(runs: DataFrame, frequencies: np.ndarray, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """Train copies of one network on the partitions of ``runs`` and average them by the runs they saw, ``rounds`` times."""
+    """Train copies of one network on the partitions of ``runs`` and average them by the words they saw, ``rounds`` times."""
     weights = network.new_weights(frequencies)
     names = list(weights)
     context = runs.sparkSession.sparkContext
@@ -143,7 +133,7 @@ def train_network(runs: DataFrame, frequencies: np.ndarray, rounds: int = ROUNDS
                 if len(batch):
                     part = part or xxhash.xxh3_64_intdigest(np.asarray(batch["run"].iloc[0]).tobytes())
                     own = network.train(own, list(batch["run"]), seed=turn)
-                    seen += len(batch)
+                    seen += sum(len(run) - 1 for run in batch["run"])
             if seen:
                 sums = [seen * own[name].astype(np.float64).ravel() for name in names] + [np.array([float(seen)])]
                 yield pd.DataFrame({"part": part % _SUM_PARTS, "name": range(len(sums)), "value": [s.tobytes() for s in sums]})

@@ -140,26 +140,43 @@ def window_slopes(weights: dict[str, np.ndarray], tokens: np.ndarray, hidden: np
 
 
 def train(weights: dict[str, np.ndarray], runs: Sequence[np.ndarray], seed: int = 0) -> dict[str, np.ndarray]:
-    """One pass over token runs by Adam steps; the state is carried from window to window, slopes are not."""
+    """One pass over whole texts of tokens by Adam steps; the state is carried from window to window, slopes are not.
+
+    Each run starts with the token before its text.  ``BATCH`` texts are learnt from side by
+    side; where one ends, the next takes its place.
+    """
     weights = {name: value.copy() for name, value in weights.items()}
     mean = {name: np.zeros_like(value) for name, value in weights.items()}
     square = {name: np.zeros_like(value) for name, value in weights.items()}
-    order, steps = np.random.default_rng(seed).permutation(len(runs)), 0
-    for start in range(0, len(order), BATCH):
-        chosen = [runs[k] for k in order[start:start + BATCH]]
-        tokens = np.full((len(chosen), max(map(len, chosen))), -1)
-        for row, run in zip(tokens, chosen):
-            row[:len(run)] = run
-        hidden = np.zeros((len(chosen), HIDDEN), np.float32)
-        for at in range(0, tokens.shape[1] - 1, WINDOW):
-            slopes, hidden = window_slopes(weights, tokens[:, at:at + WINDOW + 1], hidden)
-            steps += 1
-            for name, slope in slopes.items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope ** 2 - square[name])
-                rate = LEARNING_RATE * (1 - 0.99 ** steps) ** 0.5 / (1 - 0.9 ** steps)
-                weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-6)
-    return weights
+    lengths, flat = np.array([len(run) for run in runs], np.int64), np.concatenate(runs)
+    ends = np.cumsum(lengths)
+    order = np.random.default_rng(seed).permutation(len(runs))
+    # Texts that take a large part of the pass come first, so that they don't go on alone at its end.
+    order = order[np.argsort(4 * BATCH * lengths[order] <= lengths.sum(), kind="stable")]
+    full = WINDOW * min(BATCH, len(runs))
+    at, last, hidden = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, HIDDEN), np.float32)
+    taken = steps = 0
+    while True:
+        going = at < last
+        new = order[taken:taken + BATCH - int(going.sum())]
+        taken += len(new)
+        at, last = np.r_[at[going], (ends - lengths)[new]], np.r_[last[going], ends[new] - 1]
+        hidden = np.concatenate([hidden[going], np.zeros((len(new), HIDDEN), np.float32)])
+        if not len(at):
+            return weights
+        places = at[:, None] + np.arange(WINDOW + 1)
+        tokens = np.where(places <= last[:, None], flat[np.minimum(places, len(flat) - 1)], -1)
+        slopes, hidden = window_slopes(weights, tokens, hidden)
+        at = at + WINDOW
+        steps += 1
+        # Every word weighs the same, also where few texts are left.
+        share = np.float32((tokens[:, 1:] >= 0).sum() / full)
+        for name, slope in slopes.items():
+            slope *= share
+            mean[name] += 0.1 * (slope - mean[name])
+            square[name] += 0.01 * (slope ** 2 - square[name])
+            rate = LEARNING_RATE * (1 - 0.99 ** steps) ** 0.5 / (1 - 0.9 ** steps)
+            weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-6)
 
 
 def score(weights: dict[str, np.ndarray], texts: Sequence[np.ndarray], first: int) -> np.ndarray:
