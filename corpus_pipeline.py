@@ -3,6 +3,9 @@
 Each stage works on all documents that the one before has kept, and is written to the
 shared folder before the next one starts, so that a lost executor costs one task of one
 stage.
+
+Deliveries may repeat ``doc_id`` or lack it, so the first stage gives each row a key of
+its own, by which the next ones keep one row of a group and repeat rows.
 """
 
 from __future__ import annotations
@@ -21,26 +24,29 @@ from loanrisk.llm.tables import stored, without_listed
 from loanrisk.sources.tables import read_table
 
 
+ROW = "row_id"
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the labelled ones make likelier poor than good."""
-    return drop_poor_documents(docs, read_table(spark, sf_dir, "labels"))
+    return drop_poor_documents(docs.withColumn(ROW, F.monotonically_increasing_id()), read_table(spark, sf_dir, "labels"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    return without_listed(docs, "doc_id", stored(exact_duplicates(docs).where("not kept").select("doc_id"), "copies"))
+    return without_listed(docs, ROW, stored(exact_duplicates(docs, ROW).where("not kept").select(ROW), "copies"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % of its five-word shingles."""
-    return without_listed(docs, "doc_id", stored(near_duplicates(docs).where("not kept").select("doc_id"), "near_copies"))
+    return without_listed(docs, ROW, stored(near_duplicates(docs, id_col=ROW).where("not kept").select(ROW), "near_copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, so that each source comes near its share of the words."""
-    times = mix_sources(docs).where("times > 0").select("doc_id", "times")
+    times = mix_sources(docs, id_col=ROW).where("times > 0").select(ROW, "times")
     copies = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    return docs.join(times, "doc_id").withColumn("copy", copies).select(docs.columns)
+    return docs.join(times, ROW).withColumn("copy", copies).select([c for c in docs.columns if c != ROW])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
