@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by thei
 Each such value is a protected entity.  Words that stand near an entity can reveal it as
 well: the corpus tells how much more often a word occurs near one entity than anywhere,
 and the logarithm of that ratio is the information, in bits, that the word discloses.
-Words above the threshold are marked beside the entity too.
+Words above the threshold are marked wherever they stand in a document that holds the entity.
 
 All work is done by SQL functions; only texts with digits or an ``@`` are searched.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm.tables import stored
+from loanrisk.llm.tables import may_be_listed, stored
 from loanrisk.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -30,7 +30,7 @@ CONTEXT_CHARACTERS = 60
 DISCLOSURE_BITS = 12.0
 # Words met beside an entity in one document only are no evidence.
 MIN_DOCUMENTS = 2
-_TERM = r"[\p{L}]{4,}"
+_TERM = r"\p{L}+"
 _SPAN = "array<struct<start:long,kind:int,end:long>>"
 
 
@@ -57,7 +57,7 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: Column | str) -> Column:
     """Each match with its start and end in code points: the texts between matches say where they lie."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
@@ -105,12 +105,16 @@ def _context_words(entities: DataFrame) -> DataFrame:
     return (entities.select("doc_id", "kind", "value", F.col("start").alias("from"), F.col("end").alias("to"), "context_start",
                             length.alias("length"), F.explode(words).alias("word"))
             .where("(word.start > 0 or context_start = 0) and word.end < length")
-            .select("doc_id", F.struct("kind", F.lower("value").alias("value")).alias("entity"), F.lower("word.value").alias("word"),
+            .select("doc_id", _entity(), F.lower("word.value").alias("word"),
                     (F.col("context_start") + F.col("word.start")).alias("start"),
                     (F.col("context_start") + F.col("word.end")).alias("end"), "from", "to")
             .where("end <= from or start >= to"))
 
 
+def _entity() -> Column:
+    return F.struct("kind", F.lower("value").alias("value")).alias("entity")
+
+
 def disclosing_words(documents: DataFrame, near: DataFrame, bits: float = DISCLOSURE_BITS) -> DataFrame:
     """``entity, word`` of the words that disclose at least ``bits`` bits of an entity, measured over all documents."""
     words = F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))
@@ -126,6 +130,16 @@ def disclosing_words(documents: DataFrame, near: DataFrame, bits: float = DISCLO
             .where(gain >= bits).select("entity", "word"))
 
 
+def _term_spans(texts: DataFrame, entities: DataFrame, disclosing: DataFrame) -> DataFrame:
+    """``doc_id, start, kind, end`` of every place of a disclosing word in the documents that hold its entity."""
+    words = stored(entities.select("doc_id", _entity()).distinct().join(disclosing, "entity")
+                   .groupBy("doc_id").agg(F.collect_set("word").alias("words")), "disclosing_words")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    return (may_be_listed(texts, "doc_id", words).where("may_match").join(words, "doc_id")
+            .select("doc_id", F.explode(_matches(F.col("text"), pattern)).alias("term"))
+            .select("doc_id", "term.start", F.lit(KINDS.index("term")).alias("kind"), "term.end"))
+
+
 def _joined(spans: Column) -> Column:
     names = F.array(*[F.lit(kind) for kind in KINDS])
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
@@ -144,11 +158,14 @@ def private_spans(documents: DataFrame, bits: float = DISCLOSURE_BITS, id_col: s
     texts = documents.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     entities = stored(protected_entities(texts), "protected_entities")
     near = stored(_context_words(entities), "context_words")
-    terms = near.join(disclosing_words(texts, near, bits), ["entity", "word"]).select(
-        "doc_id", "start", F.lit(KINDS.index("term")).alias("kind"), "end").distinct()
+    terms = _term_spans(texts, entities, disclosing_words(texts, near, bits))
     spans = (entities.select("doc_id", "start", "kind", "end").unionByName(terms)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("found")))
-    found = F.coalesce("found", F.array().cast(_SPAN))
+    # Words inside an entity go with it.
+    entity_spans = F.filter("found", lambda s: s["kind"] < KINDS.index("term"))
+    outside = F.filter("found", lambda s: (s["kind"] < KINDS.index("term")) | ~F.exists(
+        entity_spans, lambda e: (e["start"] <= s["start"]) & (s["end"] <= e["end"])))
+    found = F.coalesce(outside, F.array().cast(_SPAN))
     base = F.filter("found", lambda s: s["kind"] < KINDS.index("term"))
 
     def count(kind: str) -> Column:

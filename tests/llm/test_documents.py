@@ -190,6 +190,16 @@ def test_private_spans(spark):
     assert {r["doc_id"]: r["clean"] for r in clean.collect()}[4] == "the   [email] 0 writes"
 
 
+def test_disclosing_words_are_marked_in_the_whole_document(spark):
+    # The address and the name are made up for this test.
+    far = f"Ask Kim at me@x.org. {'common words ' * 20}Then KIM left, not Kimberley."
+    texts = [far, "Ask Kim at me@x.org. common words", "ask at common words not then left " * 400]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in private_spans(documents, bits=6.0).collect()}
+    again = far.index("KIM")
+    assert found == {0: f"term:4:7,email:11:19,term:{again}:{again + 3}", 1: "term:4:7,email:11:19", 2: ""}
+
+
 def test_likelihood(spark, documents, texts, empty):
     training = F.col("doc_id") % 4 != 0
     counts: dict[bytes, int] = {}
