@@ -92,6 +92,7 @@ def protected_entities(documents: DataFrame) -> DataFrame:
             .select("doc_id", "text", F.explode(found).alias("found"))
             .select("doc_id", "found.*", "text")
             .withColumn("context_start", context_start)
+            .withColumn("context_is_last", F.col("end") + CONTEXT_CHARACTERS >= F.length("text"))
             .withColumn("context", F.substring(F.col("text"), (F.col("context_start") + 1).cast("int"),
                                                (F.col("end") + CONTEXT_CHARACTERS - F.col("context_start")).cast("int")))
             .drop("text"))
@@ -103,8 +104,8 @@ def _context_words(entities: DataFrame) -> DataFrame:
     words = _matches(F.col("context"), _TERM)
     length = F.length("context")
     return (entities.select("doc_id", "kind", "value", F.col("start").alias("from"), F.col("end").alias("to"), "context_start",
-                            length.alias("length"), F.explode(words).alias("word"))
-            .where("(word.start > 0 or context_start = 0) and word.end < length")
+                            "context_is_last", length.alias("length"), F.explode(words).alias("word"))
+            .where("(word.start > 0 or context_start = 0) and (word.end < length or context_is_last)")
             .select("doc_id", _entity(), F.lower("word.value").alias("word"),
                     (F.col("context_start") + F.col("word.start")).alias("start"),
                     (F.col("context_start") + F.col("word.end")).alias("end"), "from", "to")

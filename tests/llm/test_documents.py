@@ -200,6 +200,13 @@ def test_disclosing_words_are_marked_in_the_whole_document(spark):
     assert found == {0: f"term:4:7,email:11:19,term:{again}:{again + 3}", 1: "term:4:7,email:11:19", 2: ""}
 
 
+def test_a_word_at_the_end_of_the_text_can_disclose(spark):
+    # The address and the name are made up for this test.
+    texts = ["write to me@x.org Miller"] * 2 + ["write to common words " * 400]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert private_spans(documents, bits=6.0).where("doc_id = 0").first()["spans"] == "email:9:17,term:18:24"
+
+
 def test_likelihood(spark, documents, texts, empty):
     training = F.col("doc_id") % 4 != 0
     counts: dict[bytes, int] = {}
