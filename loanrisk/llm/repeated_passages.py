@@ -6,11 +6,12 @@ they stand for, so all tasks of the cluster name alike without an exchange, and
 carry equal symbols except near their edges.
 
 1. Every window of ``WINDOW`` words is represented by an anchor: one early symbol inside it that
-   the words around the window can't change.  Late symbols stand for long passages.  Spark counts
-   the documents of each name.
-2. A passage whose late symbol occurs in an earlier document is a repeat.  Only windows with a
-   shared anchor that lie in no such passage are still open; unique text drops out here.
-3. The open windows are compared by 128-bit fingerprints of all their words.
+   the words around the window can't change.  Neighbouring windows with one anchor form a block.
+   Late symbols stand for long passages.  Spark looks up each name's documents and wordings.
+2. Blocks and passages whose name has one wording only repeat the first document with that name.
+   Windows stay open where a shared anchor has several wordings, as at the edges of a repeated
+   passage; unique text drops out here.
+3. The open windows are compared by fingerprints of all their words.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ ANCHOR_ROUNDS = 3
 # Late symbols are used when they first reach this many words, and each further power of four.
 PASSAGE_WORDS = 24
 ROUNDS = 60
-# What a place in a document is: a passage known from an earlier one, or windows still open, in the
+# What a place in a document is: windows known from an earlier one, or windows still open, in the
 # first document with their anchor (can only be a source) or in a later one (may be repeats).
 KNOWN, SOURCE, OPEN = 0, 1, 2
 
@@ -82,7 +83,10 @@ def _anchors(names: np.ndarray, low: np.ndarray, high: np.ndarray, words: np.nda
 
 
 def _marks(texts: TextWords) -> tuple[np.ndarray, ...]:
-    """``name, check, text, start, size`` of all anchors (``check`` 0) and passages; places count words of the text."""
+    """``name, check, text, start, size`` of all blocks and passages: ``size`` windows from word ``start`` of the text.
+
+    ``check`` is a fingerprint of all their words.
+    """
     counts = np.diff(texts.first)
     text = np.repeat(np.arange(len(counts)), counts + 1)  # an edge symbol ends each text
     begin = texts.first[:-1] + np.arange(len(counts))
@@ -90,7 +94,6 @@ def _marks(texts: TextWords) -> tuple[np.ndarray, ...]:
     edge[begin + counts] = True
     words = np.zeros(len(text), dtype=np.uint64)
     words[~edge] = texts.prints()
-    checks = RunPrints(words, BASES[1])
     total = len(words)
     start = np.arange(total)
     low, high, names, wall = start, start + 1, words, edge
@@ -111,7 +114,7 @@ def _marks(texts: TextWords) -> tuple[np.ndarray, ...]:
     new = np.ones(len(windows), dtype=bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (window_text[1:] != window_text[:-1])
     at = np.flatnonzero(new)
-    found = [(anchor[at], np.zeros(len(at), dtype=np.uint64), windows[at], np.diff(at, append=len(windows)))]
+    found = [(anchor[at], windows[at], np.diff(at, append=len(windows)))]
 
     def classes(size: np.ndarray) -> np.ndarray:
         return np.floor(np.log2(np.maximum(size / PASSAGE_WORDS, 0.25)) / 2).astype(int)
@@ -132,39 +135,42 @@ def _marks(texts: TextWords) -> tuple[np.ndarray, ...]:
             inner, start, wall = larger[keep], start[keep], wall[keep]
         size = np.diff(start, append=total)
         at = np.flatnonzero(classes(size) > inner)
-        found.append((names[at], checks.of(start[at], start[at] + size[at]) | np.uint64(1), start[at], size[at]))
-    name, check, place, size = (np.concatenate(part) for part in zip(*found))
+        found.append((names[at], start[at], size[at] - WINDOW + 1))
+    name, place, size = (np.concatenate(part) for part in zip(*found))
+    check = RunPrints(words, BASES[1]).of(place, place + size + WINDOW - 1)
     return name, check, text[place], place - begin[text[place]], size
 
 
 def _long(values: np.ndarray) -> pa.Array:
-    return pa.array(values.astype(np.uint64, copy=False).view(np.int64))
+    return pa.array(values.view(np.int64))
+
+
+def _check(values: np.ndarray) -> pa.Array:
+    """48 bits tell equal names of unlike words apart, and are less to shuffle."""
+    return pa.array((values >> np.uint64(16)).view(np.int64))
 
 
 def _mark_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_chunks(batches, "text"):
         name, check, text, start, size = _marks(TextWords(batch.column("text")))
         yield pa.RecordBatch.from_arrays(
-            [_long(name), _long(check), batch.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)),
+            [_long(name), _check(check), batch.column("id").take(pa.array(text)), pa.array(start.astype(np.int32)),
              pa.array(size.astype(np.int32))], ["name", "check", "id", "start", "size"])
     release_memory()
 
 
-def _covered(first: np.ndarray, counts: np.ndarray, lists: pa.ListArray, kinds: tuple[int, ...] | None = None,
-             shorter: int = 0) -> np.ndarray:
-    """Which words (or windows starting there) of the texts lie in the listed places, each taken ``shorter`` by so much."""
+def _covered(first: np.ndarray, counts: np.ndarray, lists: pa.ListArray, kind: int | None = None, longer: int = 0) -> np.ndarray:
+    """At which words of the texts a listed window starts; with ``longer`` set, also at so many words behind one."""
     owner = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(int))
     places = lists.flatten()
     start, size = (places.field(k).to_numpy(zero_copy_only=False).astype(int) for k in (0, 1))
-    size = size - shorter
-    chosen = size > 0
-    if kinds is not None:
-        chosen &= np.isin(places.field(2).to_numpy(zero_copy_only=False), kinds)
-    start, size, owner = start[chosen], size[chosen], owner[chosen]
+    if kind is not None:
+        chosen = places.field(2).to_numpy(zero_copy_only=False) == kind
+        start, size, owner = start[chosen], size[chosen], owner[chosen]
     total = int(counts.sum())
     # Rows that repeat an id with another text may be given places beyond their end.
     begin = first[owner] + np.minimum(start, counts[owner])
-    end = first[owner] + np.minimum(start + size, counts[owner])
+    end = first[owner] + np.minimum(start + size + longer, counts[owner])
     depth = np.bincount(begin, minlength=total + 1) - np.bincount(end, minlength=total + 1)
     return np.cumsum(depth)[:total] > 0
 
@@ -173,17 +179,17 @@ def _open_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in in_chunks(batches, "text"):
         texts = TextWords(batch.column("text"))
         first, counts, lists = texts.first[:-1], np.diff(texts.first), batch.column("places")
-        known = _covered(first, counts, lists, (KNOWN,), WINDOW - 1)
-        may_repeat = _covered(first, counts, lists, (OPEN,)) & ~known
-        wanted = may_repeat | (_covered(first, counts, lists, (SOURCE,)) & ~known)
+        known = _covered(first, counts, lists, KNOWN)
+        may_repeat = _covered(first, counts, lists, OPEN) & ~known
+        wanted = may_repeat | (_covered(first, counts, lists, SOURCE) & ~known)
         text = np.repeat(np.arange(len(counts)), counts)
         at = np.flatnonzero(wanted)
         at = at[at + WINDOW <= (first + counts)[text[at]]]
         words = texts.prints()
+        name, check = (RunPrints(words, base).of(at, at + WINDOW) for base in BASES)
         yield pa.RecordBatch.from_arrays(
-            [_long(RunPrints(words, base).of(at, at + WINDOW)) for base in BASES]
-            + [batch.column("id").take(pa.array(text[at])), pa.array((at - first[text[at]]).astype(np.int32)), pa.array(may_repeat[at])],
-            ["name", "check", "id", "start", "may_repeat"])
+            [_long(name), _check(check), batch.column("id").take(pa.array(text[at])), pa.array((at - first[text[at]]).astype(np.int32)),
+             pa.array(may_repeat[at])], ["name", "check", "id", "start", "may_repeat"])
     release_memory()
 
 
@@ -191,7 +197,7 @@ def _cut_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in in_chunks(batches, "text"):
         texts = TextWords(batch.column("text"))
         counts = np.diff(texts.first)
-        removed = _covered(texts.first[:-1], counts, batch.column("places"))
+        removed = _covered(texts.first[:-1], counts, batch.column("places"), longer=WINDOW - 1)
         kept = np.flatnonzero(~removed)
         # Each kept word's bytes and one space behind it; the last space of a text is left out below.
         size = texts.end[kept] - texts.start[kept]
@@ -219,19 +225,22 @@ def without_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = docs.schema["id"].dataType.simpleString()
-    keys = ["name", "check"]
     marks = stored(docs.where("id is not null").mapInArrow(
         _mark_documents, f"name long, check long, id {id_type}, start int, size int"), "passage_marks")
-    shared = marks.groupBy(keys).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    kind = F.when(F.col("check") != 0, KNOWN).when(F.col("id") == F.col("first_id"), SOURCE).otherwise(OPEN)
-    places = stored(marks.join(shared.drop("last_id"), keys).where("check = 0 or id > first_id")
+    shared = (marks.groupBy("name").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"),
+                                        (F.min("check") == F.max("check")).alias("one_wording"))
+              .where("first_id < last_id").drop("last_id"))
+    kind = F.when(F.col("one_wording"), KNOWN).when(F.col("id") == F.col("first_id"), SOURCE).otherwise(OPEN)
+    places = stored(marks.drop("check").join(shared, "name").where("id > first_id or not one_wording")
                     .select("id", "start", "size", kind.cast("byte").alias("kind")), "shared_places")
     per_document = places.groupBy("id").agg(F.collect_list(F.struct("start", "size", "kind")).alias("places"))
-    windows = stored(docs.join(per_document, "id").mapInArrow(
+    undecided = per_document.where(F.exists("places", lambda place: place["kind"] != KNOWN))
+    windows = stored(docs.join(undecided, "id").mapInArrow(
         _open_windows, f"name long, check long, id {id_type}, start int, may_repeat boolean"), "open_windows")
+    keys = ["name", "check"]
     first = windows.groupBy(keys).agg(F.min("id").alias("first_id"), F.max(F.when(F.col("may_repeat"), F.col("id"))).alias("last_id"))
     repeats = (windows.where("may_repeat").join(first.where("first_id < last_id").drop("last_id"), keys).where("id > first_id")
-               .select("id", "start", F.lit(WINDOW).alias("size")))
+               .select("id", "start", F.lit(1).alias("size")))
     cuts = stored(repeats.union(places.where(F.col("kind") == KNOWN).select("id", "start", "size"))
                   .groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("places")), "repeated_places")
     tested = may_be_listed(docs, "id", cuts.select("id"))
