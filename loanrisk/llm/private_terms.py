@@ -47,8 +47,9 @@ def _passes_luhn(digits: Column) -> Column:
 
 def _valid(kind: str, match: Column) -> Column:
     if kind == "ip":
-        return F.forall(F.split(match, r"\."), lambda part: F.length(F.ltrim(F.lit("0"), part)) <= 3) & F.forall(
-            F.split(match, r"\."), lambda part: F.substring(F.concat(F.lit("000"), part), -3, 3).cast("int") <= 255)
+        # Without leading zeros, at most three digits are left to read as a number.
+        parts = F.transform(F.split(match, r"\."), lambda part: F.ltrim(part, F.lit("0")))
+        return F.forall(parts, lambda part: (F.length(part) <= 3) & (F.concat(F.lit("0"), F.substring(part, 1, 3)).cast("int") <= 255))
     if kind == "card":
         digits = _digits(match)
         return F.when(F.length(digits).between(14, 19), _passes_luhn(digits)).otherwise(False)

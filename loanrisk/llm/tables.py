@@ -61,8 +61,16 @@ def with_group(rows: DataFrame, key: str, id_col: str, parts: int = 64) -> DataF
     return parted.join(sums.select(key, "part").join(totals, key), [key, "part"]).drop("part")
 
 
-def may_be_listed(rows: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
-    """Add ``may_match``: false only for rows whose id is certainly not in ``listed`` (a stored table with that column).
+def new_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def may_be_listed(rows: DataFrame, id_col: str, listed: DataFrame, flag: str = "may_match") -> DataFrame:
+    """Add ``flag``: false only for rows whose id is certainly not in ``listed`` (a stored table with that column).
 
     The ids are sent to every task as a Bloom filter of at most ``MAX_FILTER_WORDS`` words,
     so that wide rows need not be shuffled only to find no match.  A filter that is too
@@ -78,14 +86,14 @@ def may_be_listed(rows: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
             F.call_function("shiftleft", one, second))
 
     word, own = bits(F.col(id_col))
-    table = listed.select(word.alias("_word"), own.alias("_own")).groupBy("_word").agg(F.bit_or("_own").alias("_bits"))
-    return (rows.withColumn("_word", word).join(F.broadcast(table), "_word", "left")
-            .withColumn("may_match", F.coalesce(F.col("_bits").bitwiseAND(own) == own, F.lit(False)))
-            .select(*[rows[c] for c in rows.columns], "may_match"))
+    place, bits_there = new_name(rows, "filter_word"), new_name(rows, "filter_bits")
+    table = listed.select(word.alias(place), own.alias(bits_there)).groupBy(place).agg(F.bit_or(bits_there).alias(bits_there))
+    return (rows.withColumn(place, word).join(F.broadcast(table), place, "left")
+            .select(*[rows[c] for c in rows.columns], F.coalesce(F.col(bits_there).bitwiseAND(own) == own, F.lit(False)).alias(flag)))
 
 
 def without_listed(rows: DataFrame, id_col: str, listed: DataFrame) -> DataFrame:
     """The rows whose id is not in ``listed`` (a stored table with that column); only possible matches are shuffled."""
-    tested = may_be_listed(rows, id_col, listed)
-    return tested.where("not may_match").drop("may_match").unionByName(
-        tested.where("may_match").drop("may_match").join(listed, id_col, "left_anti"))
+    flag = new_name(rows, "may_match")
+    tested = may_be_listed(rows, id_col, listed, flag)
+    return tested.where(~F.col(flag)).drop(flag).unionByName(tested.where(flag).drop(flag).join(listed, id_col, "left_anti"))
