@@ -5,7 +5,8 @@ shared folder before the next one starts, so that a lost executor costs one task
 stage.
 
 Deliveries may repeat ``doc_id`` or lack it, so the first stage gives each row a key of
-its own, by which the next ones keep one row of a group and repeat rows.
+its own, by which the next ones keep one row of a group and repeat rows.  Documents may
+have any further columns but ``ROW``, which is replaced; they are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from loanrisk.llm.tables import stored, without_listed
 from loanrisk.sources.tables import read_table
 
 
-ROW = "row_id"
+ROW = "corpus_pipeline_row"
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, so that each source comes near its share of the words."""
-    times = mix_sources(docs, id_col=ROW).where("times > 0").select(ROW, "times")
-    copies = F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))
-    return docs.join(times, ROW).withColumn("copy", copies).select([c for c in docs.columns if c != ROW])
+    copies = mix_sources(docs, id_col=ROW).where("times > 0").select(ROW, F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))))
+    return docs.join(copies.select(ROW), ROW).select([docs[c] for c in docs.columns if c != ROW])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
