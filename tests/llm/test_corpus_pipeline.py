@@ -14,7 +14,9 @@ def test_rows_that_repeat_or_lack_an_id_stay_once(spark, tmp_path):
 
     good, poor = [text(" ") for _ in range(60)], [text(" | ") for _ in range(30)]
     rows = [(k, t, "s") for k, t in enumerate(good + poor)] + [(5, good[5], "s")] * 2 + [(None, text(" "), "s"), (None, text(" "), "s")]
-    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # Columns that carry the names of the stages' own ones.
+    table.selectExpr("*", "1 as times", "2 as copy", "3 as row_id", "'x' as kept", "4 as id", "5 as may_match").write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(k, int(k < 60)) for k in range(90)]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     pieces = Counter(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
