@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators.lgd_model import LgdModel, scenario_shift
 from ..operators.scorecard_model import Scorecard
+from ..session import materialize
 from ..sources.loans import latest_by_key
 from ..sources.tables import LOAN_TAPE_SCHEMA
 from . import keyed_table as KT
 
-# Executors run the per-loan state function; ship this module by value so workers
-# do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 CURRENT_COLUMNS = ("member_id", "loan_status", "snapshot_at", "received_at", "recoveries", "total_pymnt")
 
 
@@ -91,64 +83,60 @@ def score_losses(df: DataFrame, card: Scorecard, model: LgdModel, exposures: Dat
                                "el_stressed": F.col("pd") * F.col("lgd_stressed") * F.col("ead")})
 
 
-LOSS_STATE = "snapshot_at timestamp, el_baseline double, el_stressed double, counted boolean"
-LOSS_CHANGE = ("id bigint, snapshot_at timestamp, ead double, pd double, lgd_baseline double, lgd_stressed double, "
-               "el_baseline double, el_stressed double, d_loans long, d_el_baseline double, d_el_stressed double")
-
+def _share_changes(scored: DataFrame, before: DataFrame) -> DataFrame:
+    """What each scored row makes of its loan's share in the totals.
 
-def newest_loss_per_loan(key, batches, state):
-    """Per loan: keep the scored row with the latest snapshot; emit it with its change to the totals.
-
-    The state holds the loan's current snapshot time and losses.  A delivery that is
-    not newer (a late older version or an exact repeat) emits nothing.  A loan
-    without exposure counts zero towards the totals.
+    ``scored`` has at most one row per loan and ``delivery_date``; ``before`` the newest earlier
+    row of each loan.  A row that is not newer than all before it changes nothing.  ``is_last``
+    marks a loan's newest row if it is newer than ``before``.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    new = rows.loc[rows["snapshot_at"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and not new["snapshot_at"] > pd.Timestamp(old[0]):
-        return
-    counted = not pd.isna(new["ead"])
-    el_b = float(new["el_baseline"]) if counted else 0.0
-    el_s = float(new["el_stressed"]) if counted else 0.0
-    old_b, old_s, old_n = (old[1], old[2], int(old[3])) if old is not None else (0.0, 0.0, 0)
-    state.update((new["snapshot_at"].to_pydatetime(), el_b, el_s, counted))
-    out = {c: [new[c]] for c in ("id", "snapshot_at", *SCORED)}
-    out.update(d_loans=[int(counted) - old_n], d_el_baseline=[el_b - old_b], d_el_stressed=[el_s - old_s])
-    yield pd.DataFrame(out)
+    columns = ["id", "snapshot_at", *SCORED]
+    known = before.join(scored.select("id"), "id", "left_semi").select(*columns, F.lit(None).cast("date").alias("delivery_date"))
+    rows = scored.select(*columns, "delivery_date").unionByName(known)
+    share = F.struct(F.col("ead").isNotNull().cast("long").alias("loans"), F.coalesce("el_baseline", F.lit(0.0)).alias("baseline"),
+                     F.coalesce("el_stressed", F.lit(0.0)).alias("stressed"))
+    in_order = Window.partitionBy("id").orderBy(F.col("delivery_date").asc_nulls_first())
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({
+        "old": F.max_by(share, "snapshot_at").over(earlier), "new": share,
+        "is_newer": F.col("snapshot_at") > F.coalesce(F.max("snapshot_at").over(earlier), F.lit("0001-01-01").cast("timestamp")),
+        "newest": F.max("snapshot_at").over(Window.partitionBy("id"))})
+    change = {f"d_{k}": F.when(F.col("is_newer"), F.col("new")[k] - F.coalesce(F.col("old")[k], F.lit(0))).otherwise(0)
+              for k in ("loans", "baseline", "stressed")}
+    return (rows.filter(F.col("delivery_date").isNotNull()).withColumns(change)
+            .withColumn("is_last", F.col("is_newer") & (F.col("snapshot_at") == F.col("newest"))).drop("old", "new", "newest"))
 
 
 def expected_loss_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, card: Scorecard,
                          model: LgdModel, exposures: DataFrame, files_per_batch: int = 1):
-    """Score deliveries as they arrive; append per-loan losses and keep one-row running totals.
-
-    Every delivered row is scored by projections (a left join to the static
-    exposures, the scorecard and the LGD model).  A per-loan state keeps the newest
-    snapshot's losses, so a micro-batch emits only loans that received a newer
-    version, together with their change to the totals.  Each micro-batch appends
-    those rows to ``<output>/changes`` and writes the previous totals plus the
-    changes to ``<output>/totals``; both are committed batch folders, and a replay
-    recomputes the same rows from the same state version.
+    """Score deliveries as they arrive; append per-loan losses and keep a ledger of what each delivery changes.
+
+    A delivery is what was received on one UTC date.  Each micro-batch reduces its rows to the
+    newest per loan and date, scores them, and compares them with the loan's last committed row:
+    the totals move by the new share less the old one.  Loans that received a newer version are
+    appended to ``<output>/changes``, the changes per date to ``<output>/ledger``.  Both are
+    committed batch folders; a replay reads earlier batches only and so writes the same rows.
     """
-    needed = sorted({"id", "snapshot_at", "term", "int_rate", "dti", *card.names,
+    needed = sorted({"snapshot_at", "term", "int_rate", "dti", *card.names,
                      *[t for t, _, _, _ in model.terms if t in LOAN_TAPE_SCHEMA.fieldNames()]})
-    exp = exposures.filter(F.col("ead").isNotNull()).select("id", "ead")
-    scored = score_losses(read_deliveries(spark, landing, files_per_batch).select(*needed), card, model, exp)
-    changes = scored.select("id", "snapshot_at", *SCORED).groupBy("id").applyInPandasWithState(
-        newest_loss_per_loan, LOSS_CHANGE, LOSS_STATE, "update", GroupStateTimeout.NoTimeout)
+    exposed = exposures.filter(F.col("ead").isNotNull()).select("id", "ead")
+    # The date in UTC, whatever the session's time zone.
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        KT.write_version(batch, f"{output}/changes", batch_id)
-        step = batch.agg(F.count(F.lit(1)).alias("n"), F.sum("d_loans").alias("dn"),
-                         F.sum("d_el_baseline").alias("db"), F.sum("d_el_stressed").alias("ds")).first()
-        prev_v = KT.latest_version_before(spark, f"{output}/totals", batch_id)
-        prev = KT.read_version(spark, f"{output}/totals", prev_v).first() if prev_v is not None else None
-        n, b, s_ = (prev["n_loans"], prev["total_el_baseline"], prev["total_el_stressed"]) if prev else (0, 0.0, 0.0)
-        totals = spark.createDataFrame([(n + (step["dn"] or 0), b + (step["db"] or 0.0), s_ + (step["ds"] or 0.0))],
-                                       "n_loans long, total_el_baseline double, total_el_stressed double")
-        KT.write_version(totals, f"{output}/totals", batch_id)
-
-    return (changes.writeStream.outputMode("update").foreachBatch(process)
+        newest = (batch.groupBy("id", date.alias("delivery_date"))
+                  .agg(F.max_by(F.struct(*needed), "snapshot_at").alias("row")).select("id", "delivery_date", "row.*"))
+        scored = score_losses(newest, card, model, exposed)
+        if KT.latest_version_before(spark, f"{output}/changes", batch_id) is None:
+            before = scored.filter("false")
+        else:
+            before = latest_by_key(KT.read_log(spark, f"{output}/changes", upto=batch_id - 1), ["id"], KT.BATCH_COLUMN)
+        changes = materialize(_share_changes(scored, before))
+        KT.write_version(changes.filter("is_last").select("id", "snapshot_at", *SCORED), f"{output}/changes", batch_id)
+        KT.write_version(changes.groupBy("delivery_date").agg(*[F.sum(c).alias(c) for c in ("d_loans", "d_baseline", "d_stressed")]),
+                         f"{output}/ledger", batch_id)
+
+    return (read_deliveries(spark, landing, files_per_batch).writeStream.foreachBatch(process)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -163,6 +151,20 @@ def compact_expected_losses(spark: SparkSession, output: str) -> int | None:
     return KT.compact_log(spark, f"{output}/changes", ["id"])
 
 
+def expected_loss_by_delivery(spark: SparkSession, output: str) -> DataFrame:
+    """Totals as they stood after each delivery: one row per date, also for dates that changed nothing.
+
+    The ledger holds a few rows per date, so one task adds them up in order.
+    """
+    per_date = KT.read_log(spark, f"{output}/ledger").groupBy("delivery_date").agg(
+        *[F.sum(c).alias(c) for c in ("d_loans", "d_baseline", "d_stressed")])
+    so_far = Window.orderBy("delivery_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_date.select("delivery_date", F.sum("d_loans").over(so_far).alias("n_loans"),
+                           F.sum("d_baseline").over(so_far).alias("total_el_baseline"),
+                           F.sum("d_stressed").over(so_far).alias("total_el_stressed"))
+
+
 def expected_loss_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The running totals after the newest committed micro-batch."""
-    return KT.read_current(spark, f"{output}/totals")
+    """The running totals after all committed micro-batches, in one row."""
+    return KT.read_log(spark, f"{output}/ledger").agg(
+        F.sum("d_loans").alias("n_loans"), F.sum("d_baseline").alias("total_el_baseline"), F.sum("d_stressed").alias("total_el_stressed"))

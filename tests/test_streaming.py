@@ -113,6 +113,40 @@ def test_expected_loss_stream_totals_follow_newest_versions(spark, sf001):
     assert tot["n_loans"] == 2
     assert abs(tot["total_el_baseline"] - sum(w["el_baseline"] for w in want.values())) < 1e-9
     assert abs(tot["total_el_stressed"] - sum(w["el_stressed"] for w in want.values())) < 1e-9
+    # The second delivery changes nothing and still has its row.
+    days = [tuple(r) for r in LB.expected_loss_by_delivery(spark, f"{root}/out").orderBy("delivery_date").collect()]
+    assert [(d[0].day, d[1]) for d in days] == [(1, 2), (2, 2), (3, 2)]
+    assert days[0][2:] == days[1][2:] and days[1][2] < days[2][2] == tot["total_el_baseline"]
+
+
+def test_delivery_totals_equal_a_replay_of_the_tape(spark, sf001):
+    """Stopped and restarted midway, the ledger gives what recomputing every date from the whole tape gives."""
+    from loanrisk.operators.lgd_model import LgdModel
+    from loanrisk.operators.scorecard_model import Scorecard
+    from loanrisk.sources.tables import read_loan_tape, read_table, table_path
+    card = Scorecard.from_table(read_table(spark, sf001, "pd_scorecard"))
+    model = LgdModel.from_table(read_table(spark, sf001, "lgd_model"))
+    exposures = read_table(spark, sf001, "exposures")
+    tape = read_loan_tape(spark, table_path(sf001, "loan_book")).withColumn("day", F.to_date("received_at"))
+    days = [r["day"] for r in tape.select("day").distinct().orderBy("day").collect()]
+    # Deliveries end within a day, so that one date spans two of them.
+    cuts = [None, *[dt.datetime.combine(days[len(days) * k // 3], dt.time(12)) for k in (1, 2)], None]
+    root = new_output_dir(spark, "test_delivery_totals")
+    for k, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        part = tape.filter((F.lit(start is None) | (F.col("received_at") > F.lit(start)))
+                           & (F.lit(end is None) | (F.col("received_at") <= F.lit(end))))
+        part.drop("day").coalesce(1).write.parquet(f"{root}/landing/d{k}")
+        if k != 1:
+            _run(LB.expected_loss_stream(spark, f"{root}/landing", f"{root}/out", f"{root}/cp", card, model, exposures))
+    got = {r["delivery_date"]: r for r in LB.expected_loss_by_delivery(spark, f"{root}/out").collect()}
+    scored = LB.score_losses(tape, card, model, exposures.filter(F.col("ead").isNotNull()).select("id", "ead"))
+    scored = scored.select("id", "day", "snapshot_at", *LB.SCORED).toPandas().sort_values("day")
+    assert sorted(got) == days
+    for day in days[:: max(1, len(days) // 12)] + days[-1:]:
+        newest = scored[scored["day"] <= day].sort_values("snapshot_at").drop_duplicates("id", keep="last").dropna(subset="ead")
+        assert got[day]["n_loans"] == len(newest)
+        assert abs(got[day]["total_el_baseline"] - newest["el_baseline"].sum()) < 1e-6
+        assert abs(got[day]["total_el_stressed"] - newest["el_stressed"].sum()) < 1e-6
 
 
 def _frame(spark, rows):
