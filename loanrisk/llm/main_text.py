@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html as html_text
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -30,10 +31,12 @@ CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "
           "th": {"td", "th", "p"}, "option": {"option"}, "body": {"head"}}
 CLOSES |= {tag: {"p"} for tag in "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                                  "hr main menu nav ol p pre section table ul".split()}
+# Of a page up to its last ">", so that no tag is looked for where none can end.  Each try to read quoted values stops
+# at the next tag, so the time grows with the length of the page however broken it is.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)([^>\"']*(?:(?:\"[^\"]*\"|'[^']*')[^>\"']*)*)>"
+    r"<!--.*?(?:-->|(?P<open_comment>\Z))"
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))"
+    r"|<(/?)([a-z][^\s/>]*+)([^<>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^<>\"']*+)*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?/][^>]*>", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -74,6 +77,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
     around: frozenset[str] = frozenset()
     pieces: list[str] = []
     link_characters = characters = links = at = 0
+    opened: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal link_characters, characters
@@ -86,40 +90,41 @@ def leaf_blocks(page: str | None) -> list[Block]:
 
     def close(depth: int) -> None:
         nonlocal around
+        opened.subtract(tag for tag, _ in stack[depth:])
         del stack[depth:]
         around = stack[-1][1] if stack else frozenset()
 
-    for markup in _MARKUP.finditer(page):
+    for markup in _MARKUP.finditer(page, 0, page.rfind(">") + 1):
         if markup.start() > at:
             piece = page[at:markup.start()]
             pieces.append(piece)
             size = len(piece.strip())
             characters += size
             link_characters += size if links else 0
-        at = markup.end()
-        tag = (markup[3] or markup[6] or "").lower()
+        is_open = markup["open_comment"] is not None or markup["open_raw"] is not None
+        at = len(page) if is_open else markup.end()
+        tag = (markup[5] or markup[8] or "").lower()
         if not tag:
             continue
-        ends = markup[2] or markup[5]
+        ends = markup[4] or markup[7]
         if tag == "a":
             links = 0 if ends else 1
         if tag in INLINE:
             continue
         end_block()
         if ends:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
-                    close(depth)
-                    break
+            if opened[tag] > 0:
+                close(next(depth for depth in range(len(stack) - 1, -1, -1) if stack[depth][0] == tag))
         elif tag not in VOID:
             closes = CLOSES.get(tag, ())
             while stack and stack[-1][0] in closes:
                 close(len(stack) - 1)
-            around |= _element_features(tag, markup[4] or markup[7] or "")
+            around |= _element_features(tag, markup[6] or markup[9] or "")
             stack.append((tag, around))
-    if at < len(page):
-        pieces.append(page[at:])
-        characters += len(page[at:].strip())
+            opened[tag] += 1
+    rest = page[at:].partition("<!--")[0]
+    pieces.append(rest)
+    characters += len(rest.strip())
     end_block()
     return blocks
 

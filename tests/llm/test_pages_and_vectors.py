@@ -1,6 +1,9 @@
 """Main text on held-out sample pages, top products against brute force, and the recurrent network's slopes."""
 
+import time
+
 import numpy as np
+import pytest
 
 from loanrisk.llm import recurrent_network as network
 from loanrisk.llm.bit_sliced_search import highest_products
@@ -44,6 +47,20 @@ def test_highest_products(spark):
     assert highest_products(frame.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("part", ['<a x="y" ', '<a ">" ', "<div>", '<a x="', "<script ", "<!-", "<div></p>"])
+def test_broken_pages_take_time_in_proportion(part):
+    start = time.process_time()
+    for tail in ("", ">"):
+        leaf_blocks(part * (500_000 // len(part)) + tail)
+    assert time.process_time() - start < 5
+
+
+def test_blocks_of_broken_markup():
+    texts = [[block.text for block in leaf_blocks(page)] for page in (
+        None, "", "a > b", "<p>one<p>two <b>bold</b></div>", "<p>x</p><!-- > unclosed", "x<script>a > b", "1 < 2 <!-- y", '<p a=">">z')]
+    assert texts == [[], [], ["a > b"], ["one", "two bold"], ["x"], ["x"], ["1 < 2"], ["z"]]
+
+
 def test_network_slopes_and_scores():
     rng = np.random.default_rng(0)
     weights = {k: (v + rng.normal(0, 0.1, v.shape)) for k, v in network.new_weights(rng.random(96) * 100).items()}
@@ -54,7 +71,7 @@ def test_network_slopes_and_scores():
         texts = [row[1:][row[1:] >= 0] for row in tokens]
         return -sum(network.score(weights, [t], first)[0] for t, first in zip(texts, tokens[:, 0])) / sum(map(len, texts))
 
-    slopes, _ = network.window_slopes(weights, tokens, np.zeros((3, network.HIDDEN)))
+    slopes, _ = network.window_slopes(weights, tokens.T, np.zeros((3, network.HIDDEN)))
     for name, slope in slopes.items():
         place = np.unravel_index(np.abs(slope).argmax(), slope.shape)
         value, around = weights[name][place], []
