@@ -3,8 +3,9 @@
 Every word of the training documents is counted.  The most frequent ones form the
 vocabulary of a small gated recurrent network; any other word costs the network's
 probability of a rare word times the word's own share among them, so that every text
-has a probability.  The network is trained on every word of all training documents:
-tasks train copies on their part and the copies are averaged, some rounds.
+has a probability.  The network is trained once on every word of all training documents:
+each round takes another part of them, tasks train copies on their share, and the
+copies are averaged.
 
 Frequent words' counts go to every executor (a bounded table); counts of the others are
 joined by word.
@@ -102,18 +103,42 @@ class Vocabulary:
         return np.where((places < 0) | (places >= self.size), RARE, places)
 
 
-def _runs(texts: DataFrame, vocabulary) -> DataFrame:
-    """``run``: all tokens of every text, after the one before them."""
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _encoded(texts: DataFrame, vocabulary) -> DataFrame:
+    """Each text once as tokens after the one before it (``run``), with what its words cost outside the network.
+
+    ``others`` are the ids of words that are not frequent.
+    """
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        log_counts = np.log10(known.counts + 1.0)
         for batch in batches:
-            places = [vocabulary.value.network_tokens(vocabulary.value.encode(_words(text))) for text in batch["text"]]
-            yield pd.DataFrame({"run": [np.concatenate([[END], own]).astype(np.int32) for own in places]})
+            runs, rows = [], []
+            for text in batch.column("text"):
+                found = _words(text.as_py())
+                places = known.encode(found)
+                tokens = known.network_tokens(places)
+                runs.append(np.concatenate([[END], tokens]).astype(np.int32))
+                sent = places[places >= 0]
+                rows.append((len(places), int((known.counts[sent] > 0).sum()), log_counts[sent].sum(),
+                             log_counts[sent[sent >= known.size]].sum(), int((tokens == RARE).sum()),
+                             [_word_id(found[k]) for k in np.flatnonzero(places < 0).tolist()]))
+            if runs:
+                ends = np.cumsum([0, *map(len, runs)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(runs)))
+                types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("training"), tokens, *map(pa.array, zip(*rows), types)],
+                    ["doc_id", "training", "run", "n_tokens", "n_known", "log_counts", "log_rare", "n_rare", "others"])
 
-    return texts.select("text").mapInPandas(encode, "run array<int>")
+    return texts.mapInArrow(encode, "doc_id long, training boolean, run array<int>, n_tokens long, n_known long, log_counts double, "
+                                    "log_rare double, n_rare long, others array<long>")
 
 
 def train_network(runs: DataFrame, frequencies: np.ndarray, rounds: int = ROUNDS) -> dict[str, np.ndarray]:
-    """Train copies of one network on the partitions of ``runs`` and average them by the words they saw, ``rounds`` times."""
+    """Train copies of one network on the partitions of ``runs`` and average them by the words they saw.
+
+    Each of the ``rounds`` takes another part of the runs, so that every word is learnt from once.
+    """
     weights = network.new_weights(frequencies)
     names = list(weights)
     context = runs.sparkSession.sparkContext
@@ -127,18 +152,19 @@ def train_network(runs: DataFrame, frequencies: np.ndarray, rounds: int = ROUNDS
         start = context.broadcast(weights)
 
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            seen, sums, part = 0, {name: 0.0 for name in names}, 0
-            own = start.value
+            seen, part = 0, 0
+            trainer = network.Trainer(start.value, seed=turn)
             for batch in batches:
                 if len(batch):
                     part = part or xxhash.xxh3_64_intdigest(np.asarray(batch["run"].iloc[0]).tobytes())
-                    own = network.train(own, list(batch["run"]), seed=turn)
+                    trainer.learn(list(batch["run"]))
                     seen += sum(len(run) - 1 for run in batch["run"])
             if seen:
-                sums = [seen * own[name].astype(np.float64).ravel() for name in names] + [np.array([float(seen)])]
+                sums = [seen * trainer.weights[name].astype(np.float64).ravel() for name in names] + [np.array([float(seen)])]
                 yield pd.DataFrame({"part": part % _SUM_PARTS, "name": range(len(sums)), "value": [s.tobytes() for s in sums]})
 
-        parts = runs.mapInPandas(learn, schema).groupBy("part", "name").applyInPandas(add_up, schema)
+        turns_runs = runs.where(F.pmod(F.xxhash64("run"), F.lit(rounds)) == turn)
+        parts = turns_runs.mapInPandas(learn, schema).groupBy("part", "name").applyInPandas(add_up, schema)
         total = {r["name"]: np.frombuffer(r["value"], np.float64) for r in parts.groupBy("name").applyInPandas(add_up, schema).collect()}
         if total:
             weights = {name: (total[k] / total[len(names)][0]).reshape(weights[name].shape).astype(np.float32)
@@ -157,8 +183,9 @@ def score_likelihood(documents: DataFrame, training: Column, id_col: str = "doc_
     of unseen words.  An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = stored(count_words(texts.where(training)), "word_counts")
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                             F.coalesce(training, F.lit(False)).alias("training"))
+    counts = stored(count_words(texts.where("training")), "word_counts")
     train_tokens, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     words = Vocabulary(frequent_words(counts, SENT_WORDS), vocabulary_size)
     ends = sum(r["times"] for r in counts.where(F.col("word") == F.lit(END_WORD)).collect())
@@ -172,30 +199,21 @@ def score_likelihood(documents: DataFrame, training: Column, id_col: str = "doc_
     frequencies[RARE] = rare_tokens + 1
     frequencies[END] = max(ends, 1)
     vocabulary = spark.sparkContext.broadcast(words)
-    runs = stored(_runs(texts.where(training), vocabulary), "training_runs")
-    weights = spark.sparkContext.broadcast(train_network(runs, frequencies, rounds))
+    encoded = stored(_encoded(texts, vocabulary), "encoded_texts")
+    weights = spark.sparkContext.broadcast(train_network(encoded.where("training").select("run"), frequencies, rounds))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = vocabulary.value
-        log_counts = np.log10(known.counts + 1.0)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, rows = [], []
-            for text in batch["text"]:
-                found = _words(text)
-                places = known.encode(found)
-                tokens.append(known.network_tokens(places).astype(np.int32))
-                joined = np.flatnonzero(places < 0)
-                sent = places[places >= 0]
-                rows.append((len(places), int((known.counts[sent] > 0).sum()), log_counts[sent].sum(),
-                             log_counts[sent[sent >= known.size]].sum(), int((tokens[-1] == RARE).sum()),
-                             [_word_id(found[k]) for k in joined.tolist()]))
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_known", "log_counts", "log_rare", "n_rare", "others"])
-            out["network"] = network.score(weights.value, tokens, END) / np.log(10)
-            out["doc_id"] = batch["doc_id"].to_numpy()
-            yield out[["doc_id", "n_tokens", "n_known", "log_counts", "log_rare", "n_rare", "network", "others"]]
-
-    scored = stored(texts.mapInPandas(score, "doc_id long, n_tokens long, n_known long, log_counts double, log_rare double, "
-                                             "n_rare long, network double, others array<long>"), "network_scores")
+            runs = batch.column("run")
+            values, ends = runs.flatten().to_numpy(), np.cumsum(runs.value_lengths().to_numpy())
+            tokens = np.split(values, ends[:-1]) if len(batch) else []
+            found = network.score(weights.value, [run[1:] for run in tokens], END) / np.log(10)
+            yield batch.drop_columns(["run"]).append_column("network", pa.array(found, pa.float64()))
+
+    kept = ["doc_id", "n_tokens", "n_known", "log_counts", "log_rare", "n_rare", "others"]
+    scored = stored(encoded.select(*kept, "run").mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, log_counts double, log_rare double, n_rare long, "
+               "others array<long>, network double"), "network_scores")
     others = (scored.select("doc_id", F.explode("others").alias("word_id"))
               .join(counts.select("word_id", "times"), "word_id")
               .groupBy("doc_id").agg(F.count(F.lit(1)).alias("others_known"), F.sum(F.log10(F.col("times") + 1.0)).alias("others_log")))

@@ -82,101 +82,119 @@ def log_probabilities(weights: dict[str, np.ndarray], hidden: np.ndarray, target
 def _output_slopes(weights: dict[str, np.ndarray], hidden: np.ndarray, targets: np.ndarray,
                    slopes: dict[str, np.ndarray]) -> np.ndarray:
     """Add the slopes of the mean negative log probability to ``slopes``; returns those of the hidden states."""
-    n = np.float32(len(targets))
-    error, norm = _exponentials(hidden @ weights["class_out"] + weights["class_bias"])
-    error /= norm[:, None]
-    error[np.arange(len(targets)), targets // CLASS_SIZE] -= 1
-    error /= n
+    n, ones = np.float32(len(targets)), np.ones(len(targets), np.float32)
+
+    def errors(logits: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        error, norm = _exponentials(logits)
+        error *= (1 / (n * norm))[:, None]
+        error[np.arange(len(wanted)), wanted] -= 1 / n
+        return error
+
+    error = errors(hidden @ weights["class_out"] + weights["class_bias"], targets // CLASS_SIZE)
     slopes["class_out"] += hidden.T @ error
-    slopes["class_bias"] += error.sum(axis=0)
+    slopes["class_bias"] += ones @ error
     back = error @ weights["class_out"].T
-    for c, places in _by_class(targets):
-        own = hidden[places]
-        error, norm = _exponentials(own @ weights["word_out"][c] + weights["word_bias"][c])
-        error /= norm[:, None]
-        error[np.arange(len(places)), targets[places] % CLASS_SIZE] -= 1
-        error /= n
+    places = targets % CLASS_SIZE
+    for c, rows in _by_class(targets):
+        own = hidden[rows]
+        error = errors(own @ weights["word_out"][c] + weights["word_bias"][c], places[rows])
         slopes["word_out"][c] += own.T @ error
-        slopes["word_bias"][c] += error.sum(axis=0)
-        back[places] += error @ weights["word_out"][c].T
+        slopes["word_bias"][c] += ones[:len(rows)] @ error
+        back[rows] += error @ weights["word_out"][c].T
     return back
 
 
 def window_slopes(weights: dict[str, np.ndarray], tokens: np.ndarray, hidden: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Slopes by backpropagation through one window, and the hidden state after it.
 
-    ``tokens`` has a row per text, the token before the window first; -1 marks what is past a text's end.
+    ``tokens`` has a column per text, the token before the window first; -1 marks what is past a text's end.
     """
-    before, targets = np.maximum(tokens[:, :-1], 0), tokens[:, 1:]
+    before, targets = np.maximum(tokens[:-1], 0), tokens[1:]
     slopes = {name: np.zeros_like(value) for name, value in weights.items()}
     embedded = weights["embedding"][before]
     inward = embedded @ weights["inward"] + weights["gate_bias"]
-    states, kept = [hidden], []
-    for t in range(targets.shape[1]):
-        hidden, *gates = _step(states[-1], inward[:, t], weights["recurrent"])
-        states.append(hidden)
+    states, kept = np.empty((len(tokens), *hidden.shape), np.float32), []
+    states[0] = hidden
+    for t in range(len(targets)):
+        states[t + 1], *gates = _step(states[t], inward[t], weights["recurrent"])
         kept.append(gates)
     real = targets >= 0
     back = np.zeros((*targets.shape, HIDDEN), np.float32)
-    if real.any():
-        back[real] = _output_slopes(weights, np.stack(states[1:], axis=1)[real], targets[real], slopes)
-    inward_slopes = np.zeros_like(inward)
+    if real.all():
+        back = _output_slopes(weights, states[1:].reshape(-1, HIDDEN), targets.ravel(), slopes).reshape(back.shape)
+    elif real.any():
+        back[real] = _output_slopes(weights, states[1:][real], targets[real], slopes)
+    own_slopes, inward_slopes = np.empty_like(inward), np.empty_like(inward)
     carried = np.zeros_like(hidden)
-    for t in range(targets.shape[1] - 1, -1, -1):
+    for t in range(len(targets) - 1, -1, -1):
         keep, reset, new, own = kept[t]
-        carried = carried + back[:, t]
-        new_slope = carried * (1 - keep) * (1 - new ** 2)
-        keep_slope = carried * (states[t] - new) * keep * (1 - keep)
-        reset_slope = new_slope * own * reset * (1 - reset)
-        inward_slopes[:, t] = np.hstack([keep_slope, reset_slope, new_slope])
-        own_slopes = np.hstack([keep_slope, reset_slope, new_slope * reset])
-        slopes["recurrent"] += states[t].T @ own_slopes
-        carried = carried * keep + own_slopes @ weights["recurrent"].T
+        carried += back[t]
+        new_slope = carried * (1 - keep) * (1 - new * new)
+        gates, step = inward_slopes[t], own_slopes[t]
+        gates[:, :HIDDEN] = carried * (states[t] - new) * keep * (1 - keep)
+        gates[:, HIDDEN:2 * HIDDEN] = new_slope * own * reset * (1 - reset)
+        gates[:, 2 * HIDDEN:] = new_slope
+        step[:, :2 * HIDDEN] = gates[:, :2 * HIDDEN]
+        step[:, 2 * HIDDEN:] = new_slope * reset
+        carried = carried * keep + step @ weights["recurrent"].T
     flat = inward_slopes.reshape(-1, 3 * HIDDEN)
+    slopes["recurrent"] = states[:-1].reshape(-1, HIDDEN).T @ own_slopes.reshape(-1, 3 * HIDDEN)
     slopes["gate_bias"] = flat.sum(axis=0)
     slopes["inward"] = embedded.reshape(-1, EMBEDDING).T @ flat
     np.add.at(slopes["embedding"], before.ravel(), flat @ weights["inward"].T)
-    return slopes, hidden
+    return slopes, states[-1]
 
 
-def train(weights: dict[str, np.ndarray], runs: Sequence[np.ndarray], seed: int = 0) -> dict[str, np.ndarray]:
-    """One pass over whole texts of tokens by Adam steps; the state is carried from window to window, slopes are not.
+class Trainer:
+    """Adam steps over whole texts of tokens; batches may follow each other, and the optimiser goes on.
 
-    Each run starts with the token before its text.  ``BATCH`` texts are learnt from side by
-    side; where one ends, the next takes its place.
+    The hidden state is carried from window to window of a text, slopes are not.
     """
-    weights = {name: value.copy() for name, value in weights.items()}
-    mean = {name: np.zeros_like(value) for name, value in weights.items()}
-    square = {name: np.zeros_like(value) for name, value in weights.items()}
-    lengths, flat = np.array([len(run) for run in runs], np.int64), np.concatenate(runs)
-    ends = np.cumsum(lengths)
-    order = np.random.default_rng(seed).permutation(len(runs))
-    # Texts that take a large part of the pass come first, so that they don't go on alone at its end.
-    order = order[np.argsort(4 * BATCH * lengths[order] <= lengths.sum(), kind="stable")]
-    full = WINDOW * min(BATCH, len(runs))
-    at, last, hidden = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, HIDDEN), np.float32)
-    taken = steps = 0
-    while True:
-        going = at < last
-        new = order[taken:taken + BATCH - int(going.sum())]
-        taken += len(new)
-        at, last = np.r_[at[going], (ends - lengths)[new]], np.r_[last[going], ends[new] - 1]
-        hidden = np.concatenate([hidden[going], np.zeros((len(new), HIDDEN), np.float32)])
-        if not len(at):
-            return weights
-        places = at[:, None] + np.arange(WINDOW + 1)
-        tokens = np.where(places <= last[:, None], flat[np.minimum(places, len(flat) - 1)], -1)
-        slopes, hidden = window_slopes(weights, tokens, hidden)
-        at = at + WINDOW
-        steps += 1
-        # Every word weighs the same, also where few texts are left.
-        share = np.float32((tokens[:, 1:] >= 0).sum() / full)
+
+    def __init__(self, weights: dict[str, np.ndarray], seed: int = 0):
+        self.weights = {name: value.copy() for name, value in weights.items()}
+        self._mean = {name: np.zeros_like(value) for name, value in weights.items()}
+        self._square = {name: np.zeros_like(value) for name, value in weights.items()}
+        self._steps, self._random = 0, np.random.default_rng(seed)
+
+    def _descend(self, slopes: dict[str, np.ndarray], share: float) -> None:
+        self._steps += 1
+        rate = np.float32(LEARNING_RATE * (1 - 0.99 ** self._steps) ** 0.5 / (1 - 0.9 ** self._steps))
         for name, slope in slopes.items():
-            slope *= share
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope ** 2 - square[name])
-            rate = LEARNING_RATE * (1 - 0.99 ** steps) ** 0.5 / (1 - 0.9 ** steps)
-            weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-6)
+            slope *= np.float32(share)
+            mean, square = self._mean[name], self._square[name]
+            mean += np.float32(0.1) * (slope - mean)
+            square += np.float32(0.01) * (slope * slope - square)
+            self.weights[name] -= rate * mean / (np.sqrt(square) + np.float32(1e-6))
+
+    def learn(self, runs: Sequence[np.ndarray]) -> None:
+        """One pass over ``runs``, each a text after the token before it.
+
+        ``BATCH`` texts are learnt from side by side; where one ends, the next takes its place.
+        """
+        lengths, flat = np.array([len(run) for run in runs], np.int64), np.concatenate(runs)
+        ends = np.cumsum(lengths)
+        order = self._random.permutation(len(runs))
+        # Texts that take a large part of the pass come first, so that they don't go on alone at its end.
+        order = order[np.argsort(4 * BATCH * lengths[order] <= lengths.sum(), kind="stable")]
+        full = WINDOW * min(BATCH, len(runs))
+        at, last, hidden = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, HIDDEN), np.float32)
+        taken = 0
+        while True:
+            going = at < last
+            new = order[taken:taken + BATCH - int(going.sum())]
+            taken += len(new)
+            at, last = np.r_[at[going], (ends - lengths)[new]], np.r_[last[going], ends[new] - 1]
+            hidden = np.concatenate([hidden[going], np.zeros((len(new), HIDDEN), np.float32)])
+            if not len(at):
+                return
+            window = WINDOW * min(8, max(1, BATCH // len(at)))  # longer ones where few texts are left
+            places = at + np.arange(window + 1)[:, None]
+            tokens = np.where(places <= last, flat[np.minimum(places, len(flat) - 1)], -1)
+            slopes, hidden = window_slopes(self.weights, tokens, hidden)
+            at = at + window
+            # Every word weighs the same, also where few texts are left.
+            self._descend(slopes, (tokens[1:] >= 0).sum() / full)
 
 
 def score(weights: dict[str, np.ndarray], texts: Sequence[np.ndarray], first: int) -> np.ndarray:

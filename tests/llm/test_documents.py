@@ -16,7 +16,7 @@ from loanrisk.llm import near_duplicates as near
 from loanrisk.llm import recurrent_network
 from loanrisk.llm.components import connected_components
 from loanrisk.llm.exact_duplicates import exact_duplicates
-from loanrisk.llm.language_model import Vocabulary, _runs, score_likelihood
+from loanrisk.llm.language_model import Vocabulary, _encoded, document_likelihood, score_likelihood
 from loanrisk.llm.licences import HEADERS, RESERVED, known_licences, scan_licences
 from loanrisk.llm.mixing import mix_sources
 from loanrisk.llm.packing import cutting_patterns, pack_documents
@@ -223,22 +223,28 @@ def test_likelihood(spark, documents, texts, empty):
     assert score_likelihood(empty, training, vocabulary_size=64).count() == 0
 
 
+def test_the_network_beats_word_counts_on_held_out_texts(spark, sf01):
+    held_out = document_likelihood(spark, sf01).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert held_out[0] > held_out[1]
+
+
 def test_the_network_learns_from_every_word(spark, documents, texts, monkeypatch):
     known = Vocabulary([(b"one", 2), (b"words", 1)], 64)
-    runs = [np.array(r["run"]) for r in _runs(documents, spark.sparkContext.broadcast(known)).collect()]
+    encoded = _encoded(documents.select("doc_id", "text", F.lit(True).alias("training")), spark.sparkContext.broadcast(known))
+    runs = [np.array(r["run"]) for r in encoded.select("run").collect()]
     assert sorted(len(run) - 2 for run in runs) == sorted(len((t or "").encode().split()) for t in texts.values())
 
     seen, states = [], []
     window_slopes = recurrent_network.window_slopes
 
     def watched(weights, tokens, hidden):
-        seen.extend(tokens[:, 1:][tokens[:, 1:] >= 0].tolist())
+        seen.extend(tokens[1:][tokens[1:] >= 0].tolist())
         states.append(np.abs(hidden).sum())
         return window_slopes(weights, tokens, hidden)
 
     monkeypatch.setattr(recurrent_network, "window_slopes", watched)
     monkeypatch.setattr(recurrent_network, "BATCH", 8)
-    recurrent_network.train(recurrent_network.new_weights(np.ones(64)), runs)
+    recurrent_network.Trainer(recurrent_network.new_weights(np.ones(64))).learn(runs)
     assert sorted(seen) == sorted(np.concatenate([run[1:] for run in runs]).tolist())
     assert states[0] == 0 and min(states[1:]) > 0  # the longest text goes on to the end
 
