@@ -82,17 +82,22 @@ def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(texts: DataFrame, words: int) -> DataFrame:
+    def signed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, digests, tokens = [], [], []
+        for text in batch.column("text"):
+            shingles = shingle_set(text.as_py(), words)
+            sizes.append(len(shingles))
+            digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
+            tokens.append(minwise_tokens(shingles).tobytes() if len(shingles) else None)
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.binary())],
+            names=["doc_id", "n_shingles", "set_hash", "tokens"])
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, tokens = [], [], []
-            for text in batch.column("text"):
-                shingles = shingle_set(text.as_py(), words)
-                sizes.append(len(shingles))
-                digests.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None)
-                tokens.append(minwise_tokens(shingles).tobytes() if len(shingles) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(tokens, pa.binary())],
-                names=["doc_id", "n_shingles", "set_hash", "tokens"])
+            yield signed(batch)
+            del batch  # the next one is read before the loop would let go of it
+            release_memory()
         _word_hashes.cache_clear()
         release_memory()
 
