@@ -105,13 +105,3 @@ def read_loan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAN_TA
         value = text if isinstance(f.dataType, T.StringType) else F.trim(text).try_cast(f.dataType)
         cols.append(value.alias(f.name))
     return raw.select(*cols)
-
-
-def read_model_inputs(spark: SparkSession, folder: str, columns) -> DataFrame:
-    """The loan tape restricted to the key, the version time and the columns the models need.
-
-    Only these columns are read from storage (the projection reaches the scan).
-    """
-    wanted = ["id", "snapshot_at", *[c for c in columns if c not in ("id", "snapshot_at")]]
-    tape = read_table(spark, folder, "loan_book")
-    return tape.select(*[c for c in wanted if c in tape.columns])
