@@ -11,6 +11,8 @@ All work is done by SQL functions; only texts with digits or an ``@`` are search
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CONTEXT_CHARACTERS = 60
+# Texts are cut into pieces of so many code points to read parts of them.
+PIECE = 1024
 # A word that occurs near an entity 2 ** 12 times as often as anywhere all but names it.
 DISCLOSURE_BITS = 12.0
 # Words met beside an entity in one document only are no evidence.
@@ -58,22 +62,46 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out once however often the body names it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under ``combine``, in passes whose reach doubles: n log n steps for n values."""
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int"))
+
+    def reach(totals: Column, k: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(totals, lambda total, i: F.when(i >= back, combine(total, F.get(totals, i - back))).otherwise(total))
+
+    return F.aggregate(passes, values, reach)
+
+
 def _matches(text: Column, pattern: Column | str) -> Column:
     """Each match with its start and end in code points: the texts between matches say where they lie."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    start = F.struct(F.lit(0).cast("long").alias("end"),
-                     F.array().cast("array<struct<start:long,end:long,value:string>>").alias("spans"))
+    gaps = F.split(text, pattern, -1)
+
+    def placed(values: Column) -> Column:
+        # The split has one text more than there are matches, the one after the last.
+        lengths = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda value, gap: (F.length(gap) + F.length(value)).cast("long"))
+        return F.zip_with(values, _running(lengths, lambda total, before: total + before), lambda value, end: F.struct(
+            (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
 
-    def add(state: Column, step: Column) -> Column:
-        begin = state["end"] + step["gap"]
-        end = begin + F.length(step["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), step["value"].alias("value"))
-        return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    return _bound(found, placed)
 
-    steps = F.zip_with(found, F.slice(gaps, 1, F.greatest(F.size(found), F.lit(0))),
-                       lambda value, gap: F.struct(value.alias("value"), gap.cast("long").alias("gap")))
-    return F.aggregate(steps, start, add, lambda state: state["spans"])
+
+def _pieces(text: Column) -> Column:
+    """The text in pieces of ``PIECE`` code points, so that reading a part need not count from the start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+
+def _part(pieces: Column, start: Column, end: Column) -> Column:
+    """The code points ``start`` to ``end`` (exclusive) of a text cut by ``_pieces``."""
+    first = F.floor(start / PIECE).cast("int")
+    held = F.slice(pieces, first + 1, F.floor(end / PIECE).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), (start - first * PIECE + 1).cast("int"), (end - start).cast("int"))
 
 
 def protected_entities(documents: DataFrame) -> DataFrame:
@@ -87,16 +115,18 @@ def protected_entities(documents: DataFrame) -> DataFrame:
         return F.transform(F.filter(matches, lambda m: _valid(kind, m["value"])), lambda m: F.struct(
             F.lit(number).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value")))
 
-    found = F.concat(*[of_kind(number, kind) for number, kind in enumerate(PATTERNS)])
-    context_start = F.greatest(F.col("start") - CONTEXT_CHARACTERS, F.lit(0))
-    return (documents.where(has_digit | F.col("text").contains("@"))
-            .select("doc_id", "text", F.explode(found).alias("found"))
-            .select("doc_id", "found.*", "text")
-            .withColumn("context_start", context_start)
-            .withColumn("context_is_last", F.col("end") + CONTEXT_CHARACTERS >= F.length("text"))
-            .withColumn("context", F.substring(F.col("text"), (F.col("context_start") + 1).cast("int"),
-                                               (F.col("end") + CONTEXT_CHARACTERS - F.col("context_start")).cast("int")))
-            .drop("text"))
+    def with_context(pieces: Column, length: Column) -> Column:
+        def around(m: Column) -> Column:
+            start = F.greatest(m["start"] - CONTEXT_CHARACTERS, F.lit(0))
+            end = m["end"] + CONTEXT_CHARACTERS
+            return F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
+                            start.alias("context_start"), (end >= length).alias("context_is_last"),
+                            _part(pieces, start, F.least(end, length)).alias("context"))
+        return F.transform(F.concat(*[of_kind(number, kind) for number, kind in enumerate(PATTERNS)]), around)
+
+    found = _bound(F.struct(_pieces(F.col("text")).alias("pieces"), F.length("text").cast("long").alias("length")),
+                   lambda text: with_context(text["pieces"], text["length"]))
+    return documents.where(has_digit | F.col("text").contains("@")).select("doc_id", F.inline(found))
 
 
 def _context_words(entities: DataFrame) -> DataFrame:
@@ -148,6 +178,16 @@ def _joined(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
 
 
+def _outside_entities(spans: Column) -> Column:
+    """Sorted spans without the words inside an entity, which go with it."""
+    is_term = KINDS.index("term")
+    # Entities that start no later come first; a word inside one of them ends no later than the furthest of their ends.
+    ends = _running(F.transform(spans, lambda s: F.when(s["kind"] < is_term, s["end"]).otherwise(F.lit(-1).cast("long"))), F.greatest)
+    reached = F.zip_with(spans, ends, lambda span, reach: F.struct(span.alias("span"), reach.alias("reach")))
+    return F.transform(F.filter(reached, lambda s: (s["span"]["kind"] < is_term) | (s["reach"] < s["span"]["end"])),
+                       lambda s: s["span"])
+
+
 def private_spans(documents: DataFrame, bits: float = DISCLOSURE_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``found`` (array of start, kind number, end), counts per kind, ``base_sha256`` and ``spans``.
 
@@ -163,11 +203,7 @@ def private_spans(documents: DataFrame, bits: float = DISCLOSURE_BITS, id_col: s
     terms = _term_spans(texts, entities, disclosing_words(texts, near, bits))
     spans = (entities.select("doc_id", "start", "kind", "end").unionByName(terms)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("found")))
-    # Words inside an entity go with it.
-    entity_spans = F.filter("found", lambda s: s["kind"] < KINDS.index("term"))
-    outside = F.filter("found", lambda s: (s["kind"] < KINDS.index("term")) | ~F.exists(
-        entity_spans, lambda e: (e["start"] <= s["start"]) & (s["end"] <= e["end"])))
-    found = F.coalesce(outside, F.array().cast(_SPAN))
+    found = F.coalesce(_bound(F.array_sort("found"), _outside_entities), F.array().cast(_SPAN))
     base = F.filter("found", lambda s: s["kind"] < KINDS.index("term"))
 
     def count(kind: str) -> Column:
@@ -185,15 +221,20 @@ def sanitised(text: Column, found: Column) -> Column:
     Of spans that overlap, the one that starts first is replaced up to the end of the last.
     """
     names = F.array(*[F.lit(f"[{kind}]") for kind in KINDS[:-1]], F.lit(""))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
-
-    def replace(state: Column, span: Column) -> Column:
-        between = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        new = F.when(span["start"] >= state["at"], F.element_at(names, span["kind"] + 1)).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["done"], between, new).alias("done"))
-
-    return F.aggregate(F.array_sort(found), start, replace, lambda state: F.concat(
-        state["done"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
+    whole = F.length(text).cast("long")
+
+    def replaced(pieces: Column, spans: Column) -> Column:
+        reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        steps = F.transform(spans, lambda s, i: F.struct(
+            s["start"].alias("start"), s["kind"].alias("kind"),
+            F.when(i > 0, F.get(reach, i - 1)).otherwise(F.lit(0).cast("long")).alias("at")))
+        kept = F.transform(steps, lambda s: F.when(s["start"] >= s["at"], F.concat(
+            _part(pieces, s["at"], s["start"]), F.element_at(names, s["kind"] + 1))).otherwise(""))
+        rest = _part(pieces, F.coalesce(F.array_max(reach), F.lit(0).cast("long")), whole)
+        return F.concat(F.array_join(kept, ""), rest)
+
+    return _bound(F.struct(_pieces(text).alias("pieces"), F.array_sort(found).alias("spans")),
+                  lambda state: replaced(state["pieces"], state["spans"]))
 
 
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import random
 import re
 
-from loanrisk.llm.private_terms import private_spans
+from pyspark.sql import functions as F
+
+from loanrisk.llm.private_terms import private_spans, protected_entities, sanitised
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -42,3 +44,40 @@ def test_spans_equal_plain_matching(spark):
 
 def test_empty_table(spark):
     assert private_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_with_very_many_addresses(spark):
+    # Made-up addresses; characters beyond the basic plane count as one.
+    text = "".join(f"\U0001F600 word{k} user{k}@mail.example, " for k in range(20_000))
+    rows = spark.createDataFrame([(1, text), (2, None), (3, "no data")], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in private_spans(rows).collect()}
+    assert found[1]["n_email"] == 20_000 and found[2]["n_email"] == found[3]["n_email"] == 0
+    assert found[1]["spans"] == expected(text)
+
+
+def test_context_of_entities(spark):
+    text = "\U0001F600é " * 700 + "ask me@mail.example now " + "x" * 3000 + " 10.0.0.1"
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = {r["value"]: r["context"] for r in protected_entities(rows).collect()}
+    for value, context in got.items():
+        start = text.index(value)
+        assert context == text[max(start - 60, 0):start + len(value) + 60]
+    assert set(got) == {"me@mail.example", "10.0.0.1"}
+
+
+def test_replaced_spans(spark):
+    rng = random.Random(8)
+    cases = []
+    for k in range(200):
+        text = "".join(rng.choices("ab \U0001F600é", k=rng.randrange(0, 3000)))
+        starts = [rng.randrange(len(text)) for _ in range(rng.randrange(6))] if text else []
+        cases.append((k, text, sorted((s, rng.randrange(5), min(len(text), s + rng.randrange(1, 900))) for s in starts)))
+    rows = spark.createDataFrame(cases, "doc_id long, text string, found array<struct<start:long,kind:int,end:long>>")
+    got = {r["doc_id"]: r["clean"] for r in rows.select("doc_id", sanitised(F.col("text"), F.col("found")).alias("clean")).collect()}
+    for k, text, spans in cases:
+        clean, at = "", 0
+        for start, kind, end in spans:
+            if start >= at:
+                clean += text[at:start] + ["[email]", "[ip]", "[card]", "[phone]", ""][kind]
+            at = max(at, end)
+        assert got[k] == clean + text[at:]
