@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .csv_records import csv_records
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -76,18 +78,26 @@ CSV_NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN",
                    "NULL", "NaN", "None", "n/a", "nan", "null")
 # Other headers of a column, used when its own name is absent.
 CSV_ALIASES = {"loan_status": ("status",)}
+# CSV files above this size in bytes are read by several tasks each.
+LARGE_CSV_FILE = 256 << 20
 
 
 def read_loan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAN_TAPE_SCHEMA,
-                  null_tokens=CSV_NULL_TOKENS, required=REQUIRED_LOAN_COLUMNS) -> DataFrame:
+                  null_tokens=CSV_NULL_TOKENS, required=REQUIRED_LOAN_COLUMNS, large_file: int = LARGE_CSV_FILE) -> DataFrame:
     """Read a CSV loan tape with a header into the declared schema.
 
     Columns are found by header, trimmed and without regard to case, in any order.  Text may
-    hold quotes (doubled), commas and line breaks, so each file is read by one task: deliver
-    large tapes as several files.  A field that is exactly one of ``null_tokens`` is null;
-    unreadable numbers are null too.  Fails when a required column is absent.
+    hold quotes (doubled), commas and line breaks.  Files of up to ``large_file`` bytes are read
+    by one task each; with a larger one, records are first found by many tasks per file.  All
+    files have the columns in the same order.  A field that is exactly one of ``null_tokens`` is
+    null; unreadable numbers are null too.  Fails when a required column is absent.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True).csv(path)
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]  # lists the files only
+    if largest is not None and largest > large_file:
+        fields = ", ".join(f"c{k} string" for k in range(len(raw.columns)))
+        parsed = csv_records(spark, path).select(F.from_csv("record", fields, {"escape": '"'}).alias("fields")).select("fields.*")
+        raw = parsed.toDF(*raw.columns)
     positions = {}
     for k, header in enumerate(raw.columns):
         positions.setdefault(header.strip().lower(), f"c{k}")
