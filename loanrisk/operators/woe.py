@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scorecard_model import Scorecard
+from .scorecard_model import MISSING, Scorecard
 
 SMOOTHING = 0.2
 WOE_CLIP = 4.0
+# Of a feature encoded by a join, so many of the most frequent levels go to every task.
+FREQUENT_LEVELS = 10_000
 
 
 def assign_bins(loans: DataFrame, scorecard: Scorecard, key: str = "id", extra=()) -> DataFrame:
@@ -52,6 +54,24 @@ def smoothed_woe(counts: DataFrame, smoothing: float = SMOOTHING, clip: float =
         "_G", "_B", "_k", "_pg", "_pb")
 
 
+def join_woe(loans: DataFrame, feature: str, woe_table: DataFrame, key: str = "id", frequent: int = FREQUENT_LEVELS) -> DataFrame:
+    """Set ``woe_<feature>`` of a text feature by a join with its bins; levels without a bin give 0.
+
+    Frequent levels are looked up in place.  Only the others meet their bins in a shuffle, so
+    none of its keys is hot; loans that need no second look are spread by ``key``.
+    """
+    level = F.coalesce(F.col(feature), F.lit(MISSING))
+    bins = woe_table.where(F.col("feature") == feature)
+    top = bins.orderBy(F.col("n").desc(), "bin").limit(frequent).select(F.col("bin").alias("_level"), F.col("woe").alias("_frequent"))
+    rare = bins.select(F.lit(False).alias("_known"), F.col("bin").alias("_level"), F.col("woe").alias("_rare"))
+    looked_up = loans.withColumn("_level", level).join(F.broadcast(top), "_level", "left")
+    known = F.col("_frequent").isNotNull()
+    spread = looked_up.withColumns({"_known": known, "_level": F.when(known, F.xxhash64(key).cast("string")).otherwise(F.col("_level"))})
+    return (spread.join(rare, ["_known", "_level"], "left")
+            .withColumn(f"woe_{feature}", F.coalesce("_frequent", "_rare", F.lit(0.0)))
+            .drop("_known", "_level", "_frequent", "_rare"))
+
+
 def information_value(woe_table: DataFrame) -> DataFrame:
     """IV per feature: the sum of its IV components."""
     return woe_table.groupBy("feature").agg(F.sum("iv_component").alias("iv"))

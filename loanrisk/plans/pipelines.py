@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 
 DERIVED_FEATURES = ("inst_to_inc_ratio", "dti_x_fico_risk", "credit_hunger_index", "acc_util_ratio")
 
+# Text features with more bins than this are encoded by a join, not by an expression that lists their bins.
+MOST_LISTED_BINS = 20_000
+
 
 def prepared_features(spark: SparkSession, tables: str) -> tuple[DataFrame, list[str]]:
     """Current loans with label, stratified split, derived ratios and utilisation coerced to a number."""
@@ -37,21 +40,24 @@ def prepared_features(spark: SparkSession, tables: str) -> tuple[DataFrame, list
     return df.select("id", "split", "bad", "good_bad", *feats), feats
 
 
-def fit_woe_bins(train: DataFrame, features, label: str = "bad") -> tuple[Scorecard, DataFrame]:
+def fit_woe_bins(train: DataFrame, features, label: str = "bad", most_listed: int = MOST_LISTED_BINS) -> tuple[Scorecard, DataFrame]:
     """Tree cuts for numeric features, raw values for text, and smoothed WoE per bin, fitted on ``train``.
 
-    Returns the binning as a scorecard (coefficients 1, intercept 0) and the WoE table.
+    Returns the binning as a scorecard (coefficients 1, intercept 0) and the WoE table.  Features
+    with more than ``most_listed`` bins have them in the table only; ``encode_woe`` knows both.
     """
     numeric = [f for f in features if not isinstance(train.schema[f].dataType, T.StringType)]
-    cuts = tree_cuts(train, numeric, label=label)
+    cuts = tree_cuts(train, numeric, label=label) if numeric else {}
     bins = [FeatureBins(name=f, coefficient=1.0, numeric=f in numeric, cuts=tuple(cuts.get(f, ())))
             for f in features]
     binned = W.assign_bins(train, Scorecard(0.0, tuple(bins)), extra=[label])
     table = materialize(W.smoothed_woe(W.bin_counts(binned, label)))
-    rows = table.select("feature", "bin", "woe").collect()
-    woe: dict = {}
+    sizes = {r["feature"]: r["count"] for r in table.groupBy("feature").count().collect()}
+    listed = [f for f, size in sizes.items() if size <= most_listed]
+    rows = table.where(F.col("feature").isin(listed)).select("feature", "bin", "woe").collect()
+    woe: dict = {f: {} for f in sizes}
     for r in rows:
-        woe.setdefault(r["feature"], {})[r["bin"]] = float(r["woe"])
+        woe[r["feature"]][r["bin"]] = float(r["woe"])
     fitted = []
     for b in bins:
         if b.name not in woe:
@@ -61,6 +67,15 @@ def fit_woe_bins(train: DataFrame, features, label: str = "bad") -> tuple[Scorec
     return Scorecard(0.0, tuple(fitted)), table
 
 
+def encode_woe(df: DataFrame, binning: Scorecard, table: DataFrame) -> DataFrame:
+    """Add ``woe_<feature>`` for every feature of a binning fitted by ``fit_woe_bins``."""
+    encoded = binning.with_woe(df, by="label")
+    for feature in binning.features:
+        if not feature.woe_by_bin:
+            encoded = W.join_woe(encoded, feature.name, table)
+    return encoded
+
+
 def select_features(train_woe: DataFrame, names, iv: dict) -> dict:
     """IV filter, then correlation and VIF pruning on the training WoE matrix; {feature: stage reached}."""
     passed = [n for n in names if iv.get(n, 0.0) >= SEL.IV_MIN]
@@ -87,7 +102,7 @@ def build_woe_features(spark: SparkSession, tables: str):
     train = df.filter(F.col("split") == "train")
     card, table = fit_woe_bins(train, feats)
     iv = {r["feature"]: float(r["iv"]) for r in W.information_value(table).collect()}
-    woe = card.with_woe(df, by="label")
+    woe = encode_woe(df, card, table)
     names = card.names
     status = select_features(woe.filter(F.col("split") == "train"), names, iv)
     selected = [x for x in names if status[x] == "kept"]

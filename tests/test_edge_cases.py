@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.functions.cleaning import number_from_text
+from loanrisk.operators import woe as W
 from loanrisk.operators.metrics import psi
 from loanrisk.operators.partial_sums import NotConvergedError, logistic_newton_grid
 from loanrisk.operators.profile import distinct_counts
@@ -62,6 +63,24 @@ def test_every_level_gets_a_bin(spark):
     assert len(next(f for f in fitted.features if f.name == "town").woe_by_bin) == levels
 
 
+def test_features_with_many_levels_are_encoded_by_a_join(spark):
+    town = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 11 > 0, (F.col("id") % 500).cast("string"))
+    df = spark.range(4000).select("id", town.alias("town"), (F.col("id") % 7).cast("string").alias("size"),
+                                  (F.col("id") % 5 == 0).cast("int").alias("bad"))
+    later = df.unionByName(spark.createDataFrame([(-1, "new town", "1", 0), (-2, None, None, 0)], df.schema))
+    encoded = []
+    for most_listed in (20_000, 50):
+        binning, table = pipelines.fit_woe_bins(df, ["town", "size"], most_listed=most_listed)
+        rows = pipelines.encode_woe(later, binning, table).select("id", "town", "woe_town", "woe_size").collect()
+        encoded.append({r["id"]: tuple(r) for r in rows})
+        assert len(rows) == 4002
+    # Few frequent levels: most loans meet their bin in the shuffle.
+    few = W.join_woe(later, "town", table, frequent=3).select("id", "woe_town").collect()
+    assert {r["id"]: r["woe_town"] for r in few} == {k: row[2] for k, row in encoded[0].items()}
+    assert not binning.feature("town").woe_by_bin and binning.feature("size").woe_by_bin
+    assert encoded[0] == encoded[1] and encoded[1][-1][2] == 0.0 and encoded[1][-2][2] != 0.0
+
+
 def test_csv_text_with_quotes_and_line_breaks(spark, tmp_path):
     note = 'said ""yes"",\nthen left'
     columns = "id,member_id,snapshot_at,received_at,loan_status,loan_amnt,term,revol_util,emp_length,issue_d,earliest_cr_line,borrower_note"
