@@ -170,14 +170,18 @@ def calibration_shifts(scores: DataFrame, target: float, max_iter: int = 200) ->
     raise NotConvergedError(f"calibration did not settle for {sorted(open_models)}")
 
 
-def through_the_cycle_calibration(spark: SparkSession, tables: str, target: float = LONG_RUN_DEFAULT_RATE) -> DataFrame:
-    """Stored default probabilities with the log-odds of each model moved so that their mean is the long-run default rate."""
+def calibrated_scores(spark: SparkSession, tables: str, target: float = LONG_RUN_DEFAULT_RATE) -> DataFrame:
+    """Latest stored scores with ``pd_calibrated``: each model's log-odds moved so that its mean is ``target``."""
     stored = read_table(spark, tables, "model_scores").where(F.col("pd").between(0.0, 1.0))
-    scores = latest_scores(stored).select("id", "model", "pd")
+    scores = latest_scores(stored).select("id", "model", "split", "is_bad", "pd")
     # One row per model.
-    shifts = spark.createDataFrame(list(calibration_shifts(scores, target).items()), "model string, shift double")
-    return scores.join(F.broadcast(shifts), "model").select(
-        "id", "model", "pd", "shift", _shifted(F.col("pd"), F.col("shift")).alias("pd_calibrated"))
+    shifts = spark.createDataFrame(list(calibration_shifts(scores.select("model", "pd"), target).items()), "model string, shift double")
+    return scores.join(F.broadcast(shifts), "model").withColumn("pd_calibrated", _shifted(F.col("pd"), F.col("shift")))
+
+
+def through_the_cycle_calibration(spark: SparkSession, tables: str, target: float = LONG_RUN_DEFAULT_RATE) -> DataFrame:
+    """Stored default probabilities with the log-odds of each model moved so that their mean is the long-run default rate."""
+    return calibrated_scores(spark, tables, target).select("id", "model", "pd", "shift", "pd_calibrated")
 
 
 _CURRENT_SQL = "SELECT * FROM loan_book QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_at DESC) = 1"
