@@ -60,17 +60,25 @@ def _signatures(letters: Column, word: Column, shorter_by: int) -> Column:
                      for side, text in enumerate(halves) for which, letters_kept in enumerate(kept)])
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """``word, n, near, near_n``: every pair of words that differ by one inserted, deleted or replaced letter, both ways."""
+def _near_pairs(words: DataFrame) -> DataFrame:
+    """``word, n, near, near_n``: each pair of near words once.
+
+    Spark takes the signatures for as small as the words they were made from, and would send
+    all of them through its driver to every executor; the merge hint keeps them in a shuffle.
+    """
     spelt = words.select("word", "n", F.array_sort(F.split("word", "")).alias("letters"))
     letters, word = F.col("letters"), F.col("word")
     own = spelt.select("word", "n", F.explode(_signatures(letters, word, 0)).alias("signature"))
     other = spelt.select(F.col("word").alias("near"), F.col("n").alias("near_n"), F.explode(
         F.concat(_signatures(letters, word, 0), _signatures(letters, word, 1))).alias("signature"))
     same_or_longer = (F.length("near") > F.length("word")) | (F.col("word") < F.col("near"))
-    pairs = (own.join(other, "signature").where(same_or_longer & (F.levenshtein("word", "near", 1) == 1))
-             .select("word", "n", "near", "near_n").distinct())
-    pairs = stored(pairs, "near_words")
+    return (own.join(other.hint("merge"), "signature").where(same_or_longer & (F.levenshtein("word", "near", 1) == 1))
+            .select("word", "n", "near", "near_n").distinct())
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """``word, n, near, near_n``: every pair of words that differ by one inserted, deleted or replaced letter, both ways."""
+    pairs = stored(_near_pairs(words), "near_words")
     return pairs.union(pairs.select("near", "near_n", "word", "n"))
 
 

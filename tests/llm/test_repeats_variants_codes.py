@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from loanrisk.llm.repeated_passages import WINDOW, without_repeats
-from loanrisk.llm.spelling_variants import document_words, frequent_words, letter_runs, word_variants
+from loanrisk.llm.spelling_variants import _near_pairs, document_words, frequent_words, letter_runs, word_variants
 from loanrisk.llm.vector_codes import encode_vectors, fit_codebooks
 
 
@@ -96,6 +96,15 @@ def test_variants_equal_a_comparison_of_all_pairs(spark):
     assert word_variants(words.where("false")).count() == 0
 
 
+def test_signatures_of_small_word_tables_stay_in_a_shuffle(spark, tmp_path):
+    """A stored table of words may be small enough to be sent to every executor; its signatures are many times larger."""
+    spark.createDataFrame([("letters", 9), ("letter", 50)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = _near_pairs(spark.read.parquet(f"{tmp_path}/words"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in pairs.collect()] == [("letter", 50, "letters", 9)]
+
+
 def test_runs_are_whole_and_only_plain_capitals_are_lowered(spark):
     rows = [(1, "Straßen,STRASSEN École-école short x1letters letters2"), (2, None), (3, ""), (None, "letters " * 5)]
     runs = letter_runs(spark.createDataFrame(rows, "doc_id long, text string"))
