@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.scorecard_model import Scorecard
 from ..plans.scoring import decide_applications
+from .landing import read_landed
 
 
 def application_decisions(spark: SparkSession, landing: str, schema, sink: str, checkpoint: str, card: Scorecard,
-                          grade_lgd: DataFrame, files_per_batch: int = 1):
-    apps = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(landing))
+                          grade_lgd: DataFrame, files_per_batch: int | None = 1):
+    apps = read_landed(spark, landing, schema, files_per_batch)
     decided = decide_applications(apps.dropDuplicates(["application_id"]), card, grade_lgd)
     return (decided.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .outputMode("append").trigger(availableNow=True).start())

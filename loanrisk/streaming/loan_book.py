@@ -11,14 +11,14 @@ from ..session import materialize
 from ..sources.loans import latest_by_key
 from ..sources.tables import LOAN_TAPE_SCHEMA
 from . import keyed_table as KT
+from .landing import read_landed
 
 CURRENT_COLUMNS = ("member_id", "loan_status", "snapshot_at", "received_at", "recoveries", "total_pymnt")
 
 
-def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def read_deliveries(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
     """Loan-tape delivery files as a stream, oldest file first."""
-    return (spark.readStream.schema(LOAN_TAPE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(landing))
+    return read_landed(spark, landing, LOAN_TAPE_SCHEMA, files_per_batch)
 
 
 def latest_per_loan(deliveries: DataFrame, columns) -> DataFrame:
@@ -34,7 +34,7 @@ def latest_per_loan(deliveries: DataFrame, columns) -> DataFrame:
 
 
 def current_loan_upsert(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                        files_per_batch: int = 1):
+                        files_per_batch: int | None = 1):
     """Start the upsert stream (available-now trigger) and return the query handle.
 
     Each micro-batch emits, in update mode, the current row of every loan its
@@ -108,7 +108,7 @@ def _share_changes(scored: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def expected_loss_stream(spark: SparkSession, landing: str, output: str, checkpoint: str, card: Scorecard,
-                         model: LgdModel, exposures: DataFrame, files_per_batch: int = 1):
+                         model: LgdModel, exposures: DataFrame, files_per_batch: int | None = 1):
     """Score deliveries as they arrive; append per-loan losses and keep a ledger of what each delivery changes.
 
     A delivery is what was received on one UTC date.  Each micro-batch reduces its rows to the
