@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from loanrisk.llm.repeated_passages import WINDOW, without_repeats
 from loanrisk.llm.spelling_variants import _near_pairs, document_words, frequent_words, letter_runs, word_variants
+from loanrisk.llm.tables import SHUFFLE_CLEANUP, stored
 from loanrisk.llm.vector_codes import encode_vectors, fit_codebooks
 
 
@@ -55,6 +57,22 @@ def test_passages_of_rows_that_repeat_or_lack_an_id(spark):
     assert without_repeats(docs.where("false")).count() == 0
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        files = manager.getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    rows = stored(spark.range(1000).repartition(3, "id"), "cleaned_step")
+    deadline = time.time() + 20
+    while shuffle_files() - before and time.time() < deadline:  # files are removed in the background
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert rows.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == setting
+
+
 def one_edit(a, b):
     """Whether one inserted, deleted or replaced letter turns ``a`` into ``b``."""
     if a == b or abs(len(a) - len(b)) > 1:
