@@ -1,5 +1,6 @@
 """Splits, profiling, classing and distribution operators against pandas and NumPy."""
 
+import hashlib
 import math
 import os
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators import metrics as M
 from loanrisk.operators import profile as P
+from loanrisk.operators import splits
 from loanrisk.plans import cleaning, profiling, splitting, validation, woe_jobs
 from loanrisk.plans.common import labelled_loans, loans, scores
 from loanrisk.sources.tables import read_table
@@ -30,7 +32,6 @@ def test_splits_are_exact_and_reproducible(spark, sf001):
 
 
 def test_split_ignores_partitioning(spark, sf001):
-    from loanrisk.operators import splits
     df = labelled_loans(spark, sf001).select("id", "bad")
     a = splits.stratified_split(df.repartition(1)).toPandas().sort_values("id").reset_index(drop=True)
     b = splits.stratified_split(df.repartition(7, "bad")).toPandas().sort_values("id").reset_index(drop=True)
@@ -228,3 +229,16 @@ def test_rank_lookup_refuses_unbinned_column(spark):
         assert ranks["y"] == {0.0: 5.5, 1.0: 15.5, 2.0: 25.5}
     finally:
         SEL.MAX_RANK_LEVELS = old
+
+
+def test_stratified_split_takes_the_first_hashes_of_each_class(spark):
+    """Ranges of hashes give the same test loans as sorting each class; a loan without id counts but has no place."""
+    loans = [(k, int(k % 7 == 0)) for k in range(3000)] + [(None, 1)]
+    found = splits.stratified_split(spark.createDataFrame(loans, "id long, bad int").repartition(5))
+    expected = set()
+    for bad, unplaced in ((0, 0), (1, 1)):
+        ids = sorted((int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:15], 16), k) for k, b in loans if b == bad and k is not None)
+        expected |= {k for _, k in ids[:math.floor((len(ids) + unplaced) * 0.2 + 0.5) - unplaced]}
+    rows = found.collect()
+    assert found.columns == ["id", "bad", "split"] and len(rows) == 3000
+    assert {r["id"] for r in rows if r["split"] == "test"} == expected
